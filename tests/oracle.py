@@ -30,13 +30,26 @@ def duckdb_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     return list(rel.columns), rel.fetchall()
 
 
+class _Float(float):
+    """A float that compares equal within a relative tolerance (sums differ in order)."""
+
+    def __eq__(self, other):
+        return isinstance(other, float) and math.isclose(self, other, rel_tol=1e-9, abs_tol=1e-9)
+
+    def __hash__(self):
+        return 0
+
+    def __lt__(self, other):
+        return float(self) < float(other)
+
+
 def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return f"{v:.9g}"
+        return _Float(v)
     if isinstance(v, decimal.Decimal):
         return format(v.normalize(), "f") if v == v.to_integral() else str(v.normalize())
     if isinstance(v, dt.datetime):
@@ -56,6 +69,14 @@ def normalized(rows) -> Counter:
     return Counter(tuple(_norm(v) for v in r) for r in rows)
 
 
+def _key(row):
+    return tuple((0, "") if v is None else (1, float(v)) if isinstance(v, _Float) else (2, repr(v)) for v in row)
+
+
+def _sorted(c: Counter) -> list:
+    return sorted(c.elements(), key=_key)
+
+
 def assert_same(df, base_dir: str, sql: str, columns: list[str] | None = None) -> int:
     """Assert the Spark DataFrame equals the SQL result as a multiset; returns row count."""
     spark_cols = df.columns
@@ -65,6 +86,8 @@ def assert_same(df, base_dir: str, sql: str, columns: list[str] | None = None) -
     assert [c.lower() for c in spark_cols] == [c.lower() for c in cols], (spark_cols, cols)
     got = normalized([tuple(r) for r in df.collect()])
     want = normalized(expected)
+    if got != want and _sorted(got) == _sorted(want):
+        return sum(got.values())
     if got != want:
         missing = list((want - got).items())[:5]
         extra = list((got - want).items())[:5]
