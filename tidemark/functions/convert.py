@@ -18,13 +18,34 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import LANDED_COLUMNS, LANDED_TEXT_SCHEMA
 
-# A plain cast of a bare column: cast(<column> as <type>), not preceded by try_.
-_PLAIN_CAST = re.compile(
-    r"(?<![\w.])cast\s*\(\s*`?(\w+)`?\s+as\s+(\w+(?:\s*\(\s*\d+\s*(?:,\s*\d+\s*)?\))?)\s*\)",
+# A cast of a bare column: [try_]cast(<column> as <type>).
+_COLUMN_CAST = re.compile(
+    r"(?<![\w.])(try_cast|cast)\s*\(\s*`?(\w+)`?\s+as\s+(\w+(?:\s*\(\s*\d+\s*(?:,\s*\d+\s*)?\))?)\s*\)",
     re.IGNORECASE,
 )
+# Any other plain cast, made non-failing as a whole.
 _PLAIN_CAST_WORD = re.compile(r"(?<![\w.])cast\s*\(", re.IGNORECASE)
 
+# Text forms accepted for dates and timestamps (SQL literals, so no backslashes).
+_DATE_SQL = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_TIMESTAMP_SQL = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?$"
+
+
+def safe_cast_sql(column: str, type_name: str) -> str:
+    """A never-failing SQL cast of a text column.
+
+    Surrounding blanks are ignored; dates must read ``yyyy-MM-dd`` and timestamps
+    ``yyyy-MM-dd HH:mm:ss`` with an optional fraction (in the session zone); decimals
+    round half up; anything else follows Spark's cast of text.
+    """
+    t = type_name.lower().replace(" ", "")
+    c = f"trim(`{column}`)"
+    if t == "timestamp":
+        return f"(CASE WHEN {c} RLIKE '{_TIMESTAMP_SQL}' THEN try_cast({c} AS timestamp) END)"
+    if t == "date":
+        return f"(CASE WHEN {c} RLIKE '{_DATE_SQL}' THEN try_cast({c} AS date) END)"
+    return f"try_cast(`{column}` AS {type_name})"
+
 
 @dataclass(frozen=True)
 class Conversion:
@@ -58,8 +79,8 @@ class Conversion:
         """Per landed column under a plain cast: a flag that its text does not convert."""
         out = []
         for column, type_name in self.checks:
-            c = F.col(column)
-            out.append((column, c.isNotNull() & c.try_cast(type_name).isNull()))
+            flag = F.col(column).isNotNull() & F.expr(safe_cast_sql(column, type_name)).isNull()
+            out.append((column, flag))
         return out
 
     def row_fails(self) -> Column:
@@ -79,11 +100,13 @@ def compile_conversion(spark: SparkSession, exprs: list[str] | tuple[str, ...])
     exprs = tuple(exprs)
     empty = spark.createDataFrame([], LANDED_TEXT_SCHEMA)
     names = tuple(empty.selectExpr(*exprs).columns)
-    safe = tuple(_PLAIN_CAST_WORD.sub("try_cast(", e) for e in exprs)
+    safe = tuple(
+        _PLAIN_CAST_WORD.sub("try_cast(", _COLUMN_CAST.sub(lambda m: safe_cast_sql(m[2], m[3]), e)) for e in exprs
+    )
     checks: list[tuple[str, str]] = []
     for e in exprs:
-        for column, type_name in _PLAIN_CAST.findall(e):
-            if (column, type_name.lower()) not in checks:
+        for kind, column, type_name in _COLUMN_CAST.findall(e):
+            if kind.lower() == "cast" and (column, type_name.lower()) not in checks:
                 checks.append((column, type_name.lower()))
     inputs = tuple(referenced_columns(e) for e in exprs)
     return Conversion(exprs, names, safe, tuple(checks), inputs)
