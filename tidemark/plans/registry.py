@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions.columns import REGISTRY_FIELDS, REGISTRY_SCHEMA
 from tidemark.functions.registry_rules import (
@@ -183,3 +184,60 @@ def accepted_flows(registry: DataFrame) -> DataFrame:
     """Distinct records that a pipeline run loads (verdict ``succeeded``)."""
     st = flow_status_reasons(registry)
     return st.where(F.col("status") == "succeeded").select(*REGISTRY_FIELDS)
+
+
+def _text_or_unset(name: str):
+    return F.coalesce(F.col(name), F.lit(UNSET)).alias(name)
+
+
+def prepare_submissions(submissions: DataFrame, lake_prefix: str = "/lake/") -> DataFrame:
+    """Submitted records with unset text as ``none`` and both layer paths derived."""
+    out = []
+    for f in REGISTRY_SCHEMA.fields:
+        if f.name == "raw_destination_path":
+            out.append(layer_path("raw", F.col("raw_target_schema"), F.col("raw_target_table"), lake_prefix).alias(f.name))
+        elif f.name == "silver_destination_path":
+            out.append(layer_path("silver", F.col("silver_target_schema"), F.col("silver_target_table"), lake_prefix).alias(f.name))
+        elif isinstance(f.dataType, T.StringType):
+            out.append(_text_or_unset(f.name))
+        else:
+            out.append(F.col(f.name).cast(f.dataType).alias(f.name))
+    return submissions.select(*out)
+
+
+def register_flows(spark: SparkSession, submissions: DataFrame, registry_path: str, lake_prefix: str = "/lake/") -> int:
+    """Append submitted records to the registry, refusing a silver table already registered.
+
+    Within one submission the first record per silver table (in submission order) wins.
+    The registry is JSON lines with an explicit schema, only ever appended to.
+    """
+    subs = prepare_submissions(submissions, lake_prefix).withColumn("__order", F.monotonically_increasing_id())
+    subs = subs.withColumn("__target", silver_table_name(F.col("silver_target_schema"), F.col("silver_target_table")))
+    first = Window.partitionBy("__target").orderBy("__order")
+    subs = subs.withColumn("__rn", F.row_number().over(first)).where(F.col("__rn") == 1)
+    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(registry_path)
+    exists = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(fs_path)
+    if exists:
+        stored = read_registry(spark, registry_path).select(
+            silver_table_name(F.col("silver_target_schema"), F.col("silver_target_table")).alias("__stored")
+        )
+        subs = subs.join(stored, F.col("__target") == F.col("__stored"), "left_anti")
+    new = subs.select(*REGISTRY_FIELDS).cache()
+    n = new.count()
+    if n:
+        new.coalesce(1).write.mode("append").json(registry_path)
+    new.unpersist()
+    return n
+
+
+def registered_flows(spark: SparkSession, registry_path: str) -> DataFrame:
+    """Stored registry records with their lower-case silver table name."""
+    reg = read_registry(spark, registry_path)
+    return reg.select(
+        "source_name",
+        silver_table_name(F.col("silver_target_schema"), F.col("silver_target_table")).alias("silver_table"),
+        "initial_load",
+        "primary_keys",
+        "raw_destination_path",
+        "silver_destination_path",
+    )
