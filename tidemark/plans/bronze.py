@@ -3,7 +3,7 @@
 Layout under the table folder (see :mod:`tidemark.sources.lake`):
 
 * ``changes/_commit_version=<n>/``: the change rows of load ``n``, written first, plus a
-  ``_LOAD_KIND`` marker (``create``, ``append`` or ``replace``);
+  ``_LOAD_KIND_<kind>`` marker file (``create``, ``append`` or ``replace``);
 * ``snapshot-<b>/_load_version=<n>/``: bronze rows, where ``b`` is the last create or
   replace. An append adds a partition; a replace starts a new snapshot folder.
 
@@ -87,8 +87,11 @@ class BronzeTable:
         return self.fs.committed_versions(self.path)
 
     def kind(self, version: int) -> str:
-        marker = f"{version_dir(self.path, version)}/{KIND_MARKER}"
-        return self.fs.read_text(marker).strip() if self.fs.exists(marker) else "append"
+        vdir = version_dir(self.path, version)
+        for kind in ("create", "replace"):
+            if self.fs.exists(f"{vdir}/{KIND_MARKER}_{kind}"):
+                return kind
+        return "append"
 
     def base_version(self) -> int | None:
         """The last create or replace version: bronze holds its rows and later appends."""
@@ -168,7 +171,7 @@ class BronzeTable:
             feed = self._tag(align(current, columns, types), DELETE, version, commit_time).unionByName(feed)
         vdir = version_dir(self.path, version)
         feed.drop(COMMIT_VERSION).write.mode("overwrite").parquet(vdir)
-        self.fs.touch(f"{vdir}/{KIND_MARKER}", kind)
+        self.fs.touch(f"{vdir}/{KIND_MARKER}_{kind}")
         base = version if kind in ("create", "replace") else self.base_version()
         written = self.spark.read.parquet(vdir).where(F.col(CHANGE_TYPE) == INSERT).select(*columns)
         written.write.mode("overwrite").parquet(f"{self._snapshot_dir(base)}/{LOAD_VERSION}={version}")

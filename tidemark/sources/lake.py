@@ -44,27 +44,9 @@ class LakeFS:
         """A directory written by Spark counts once its ``_SUCCESS`` marker exists."""
         return self.exists(f"{path}/{SUCCESS}")
 
-    def touch(self, path: str, text: str = "") -> None:
-        out = self._fs(path).create(self._Path(path), True)
-        try:
-            if text:
-                out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-
-    def read_text(self, path: str) -> str:
-        stream = self._fs(path).open(self._Path(path))
-        try:
-            data = bytearray()
-            buf = bytearray(8192)
-            while True:
-                n = stream.read(buf)
-                if n is None or n < 0:
-                    break
-                data.extend(buf[:n])
-            return data.decode("utf-8")
-        finally:
-            stream.close()
+    def touch(self, path: str) -> None:
+        """Create an empty marker file."""
+        self._fs(path).create(self._Path(path), True).close()
 
     def committed_versions(self, table_path: str) -> list[int]:
         """Change-feed versions whose directory is completely written, ascending."""
