@@ -95,12 +95,27 @@ class BronzeTable:
 
     def base_version(self) -> int | None:
         """The last create or replace version: bronze holds its rows and later appends."""
+        return self._base_of(self.versions())
+
+    def _base_of(self, versions: list[int]) -> int | None:
         base = None
-        for v in self.versions():
+        for v in versions:
             if self.kind(v) in ("create", "replace"):
                 base = v
         return base
 
+    def _state_before(self, versions: list[int]) -> DataFrame | None:
+        """Bronze rows as of the last of ``versions`` (the base snapshot's partitions up to it)."""
+        base = self._base_of(versions)
+        if base is None:
+            return None
+        last = versions[-1]
+        parts = [p for p in self._partitions(base) if int(p.rsplit("=", 1)[1]) <= last]
+        if not parts:
+            return None
+        df = self.spark.read.option("basePath", self._snapshot_dir(base)).option("mergeSchema", "true").parquet(*parts)
+        return df.drop(LOAD_VERSION)
+
     def _snapshot_dir(self, base: int) -> str:
         return f"{self.path}/snapshot-{base}"
 
@@ -138,16 +153,20 @@ class BronzeTable:
 
     # -- loads --------------------------------------------------------------------------------
 
-    def load(self, batch: DataFrame, mode: str, commit_time: dt.datetime | None = None) -> LoadResult:
+    def load(
+        self, batch: DataFrame, mode: str, commit_time: dt.datetime | None = None, version: int | None = None
+    ) -> LoadResult:
         """Load one batch: create, replace (FullLoad), append (DeltaLoad) or skip (none).
 
-        A batch without rows writes no version; its new columns are still added.
+        A batch without rows writes no version; its new columns are still added. A caller
+        that replays a batch (a restarted stream) passes the batch's own ``version``: the
+        load then rewrites exactly that version's folders instead of adding another.
         """
         if mode not in LOAD_MODES:
             raise ValueError(f"unknown load mode {mode!r}")
         commit_time = commit_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        versions = self.versions()
-        current = self.current() if versions else None
+        versions = [v for v in self.versions() if version is None or v < version]
+        current = self._state_before(versions) if versions else None
         table_columns = current.columns if current is not None else []
         types = {f.name: f.dataType for f in current.schema.fields} if current is not None else {}
         types.update({f.name: f.dataType for f in batch.schema.fields if f.name not in types})
@@ -164,7 +183,7 @@ class BronzeTable:
             kind = "append"
         else:
             return LoadResult(None, "skip", 0)
-        version = (versions[-1] if versions else 0) + 1
+        version = version if version is not None else (versions[-1] if versions else 0) + 1
         rows = align(batch, columns, types)
         feed = self._tag(rows, INSERT, version, commit_time)
         if kind == "replace" and current is not None:
@@ -172,7 +191,7 @@ class BronzeTable:
         vdir = version_dir(self.path, version)
         feed.drop(COMMIT_VERSION).write.mode("overwrite").parquet(vdir)
         self.fs.touch(f"{vdir}/{KIND_MARKER}_{kind}")
-        base = version if kind in ("create", "replace") else self.base_version()
+        base = version if kind in ("create", "replace") else self._base_of(versions)
         written = self.spark.read.parquet(vdir).where(F.col(CHANGE_TYPE) == INSERT).select(*columns)
         written.write.mode("overwrite").parquet(f"{self._snapshot_dir(base)}/{LOAD_VERSION}={version}")
         self._register(base, columns, types)

@@ -35,9 +35,12 @@ def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def lines_with_files(spark: SparkSession, base_dir: str, *file_columns: str) -> DataFrame:
-    """Landed lines with the named columns of their file."""
-    files = _files(spark, base_dir).select("file_id", *file_columns)
-    return _lines(spark, base_dir).join(files, "file_id")
+    """Landed lines with the named columns of their file (``header`` also as ``__cols``)."""
+    files = _files(spark, base_dir)
+    cols = [F.col(c) for c in file_columns]
+    if "header" in file_columns:
+        cols.append(F.split("header", ",").alias("__cols"))
+    return _lines(spark, base_dir).join(files.select("file_id", *cols), "file_id")
 
 
 def file_line_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -311,7 +314,7 @@ def source_column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     lw = lines_with_files(spark, base_dir, "source_name", "header")
     pairs = ", ".join(f"'{c}', `{c}`" for c in LANDED_COLUMNS)
     long = lw.select(
-        "source_name", F.split("header", ",").alias("__cols"), F.expr(f"stack({len(LANDED_COLUMNS)}, {pairs}) as (column_name, value)")
+        "source_name", "__cols", F.expr(f"stack({len(LANDED_COLUMNS)}, {pairs}) as (column_name, value)")
     ).where(F.array_contains(F.col("__cols"), F.col("column_name")))
     prof = long.groupBy("source_name", "column_name").agg(
         F.count("value").alias("values"),
@@ -332,29 +335,23 @@ def source_column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def type_flags(lines: DataFrame, group: list[str]) -> DataFrame:
-    """Per group and landed column: non-NULL count and whether every value fits each type.
+    """Per group and landed column: the narrowest type every non-NULL value fits.
 
-    One aggregation pass over the lines, with a value counted only when its file's
-    header lists the column; the result is unpivoted to one row per column.
+    Values count only when their file's header lists the column. Each distinct value is
+    classified once: the lines are unpivoted and de-duplicated per group and column
+    first (combined before the shuffle), so repeated values cost no extra parsing.
     """
-    aggs = []
-    for c in LANDED_COLUMNS:
-        present = _header_has(c) & F.col(c).isNotNull()
-        aggs.append(F.count(F.when(present, F.lit(1))).alias(f"{c}__n"))
-        for t, fits in type_candidates(F.col(c)).items():
-            aggs.append(F.coalesce(F.bool_and(F.when(present, fits)), F.lit(True)).alias(f"{c}__{t}"))
-    wide = lines.groupBy(*group).agg(*aggs)
-    structs = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"{c}__n").alias("n"),
-            *[F.col(f"{c}__{t}").alias(t) for t in INFERRED_TYPES],
-        )
-        for c in LANDED_COLUMNS
-    ]
-    long = wide.select(*group, F.explode(F.array(*structs)).alias("__c"))
-    fits = {t: F.col(f"__c.{t}") for t in INFERRED_TYPES}
-    return long.select(*group, F.col("__c.column_name").alias("column_name"), narrowest_type(fits, F.col("__c.n")).alias("inferred_type"))
+    pairs = ", ".join(f"'{c}', `{c}`" for c in LANDED_COLUMNS)
+    long = lines.select(
+        *group, "__cols", F.expr(f"stack({len(LANDED_COLUMNS)}, {pairs}) as (column_name, value)")
+    ).where(F.col("value").isNotNull() & F.array_contains(F.col("__cols"), F.col("column_name")))
+    values = long.select(*group, "column_name", "value").distinct()
+    fits = type_candidates(F.col("value"))
+    agg = values.groupBy(*group, "column_name").agg(
+        F.count(F.lit(1)).alias("__n"), *[F.bool_and(fits[t]).alias(t) for t in INFERRED_TYPES]
+    )
+    all_fit = {t: F.col(t) for t in INFERRED_TYPES}
+    return agg.select(*group, "column_name", narrowest_type(all_fit, F.col("__n")).alias("inferred_type"))
 
 
 def infer_column_types(spark: SparkSession, base_dir: str) -> DataFrame:

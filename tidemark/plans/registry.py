@@ -165,10 +165,9 @@ class FlowSpec:
 def collect_flows(records: DataFrame, max_flows: int = MAX_FLOWS) -> list[FlowSpec]:
     """Collect registry records (bounded configuration) in silver-table order."""
     recs = with_names(records)
-    n = recs.count()
-    if n > max_flows:
-        raise ValueError(f"registry holds {n} records, more than the {max_flows} allowed")
-    rows = recs.orderBy("silver_table", "source_name", "raw_table").collect()
+    rows = recs.orderBy("silver_table", "source_name", "raw_table").limit(max_flows + 1).collect()
+    if len(rows) > max_flows:
+        raise ValueError(f"registry holds more than the {max_flows} records allowed")
     return [
         FlowSpec(
             **{

@@ -101,9 +101,14 @@ def flow_files(h: History) -> DataFrame:
 
 
 def flow_lines(h: History) -> DataFrame:
-    """Landed lines of each flow's files, with run order and the flow's identity."""
-    meta = flow_files(h).select(FLOW, "file_id", "run_id", RUN_KEY, "arrived_at", "raw_table", "silver_table", "initial_load")
-    return h.lines.join(meta, "file_id")
+    """Landed lines of each flow's files, with run order and the flow's identity.
+
+    Lines join their (smaller) file table first, then the run table, then the flows, so
+    each join builds on its small side.
+    """
+    files = h.files.select("file_id", "run_id", "source_name", "arrived_at")
+    flows = h.flow_frame().select(FLOW, "source_name", "raw_table", "silver_table", "initial_load")
+    return h.lines.join(files, "file_id").join(h.runs, "run_id").join(flows, "source_name")
 
 
 def load_versions(h: History) -> DataFrame:
