@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same, sql_text
-from tidemark.plans import audit_jobs, feed_jobs, landing_jobs, registry, replay
+from tidemark.plans import audit_jobs, feed_jobs, landing_jobs, pipeline, registry, replay
 
 CASES = [
     (feed_jobs.latest_with_ties, "top_changes_with_ties"),
@@ -56,6 +56,8 @@ CASES = [
     (replay.bronze_tables_after_runs, "bronze_after_all_runs"),
     (replay.build_change_feed, "bronze_change_feed"),
     (replay.bronze_schema_evolution, "bronze_column_history"),
+    (replay.feed_bronze_reconcile, "bronze_feed_balance"),
+    (pipeline.run_registered_flows, "latest_run_flow_statuses"),
 ]
 
 
