@@ -211,7 +211,7 @@ class BronzeTable:
             return
         schema_name = self.name.split(".")[0] if "." in self.name else None
         if schema_name:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(schema_name)}")
+            ensure_database(self.spark, schema_name)
         cols = ", ".join(f"{quote_name(c)} {types.get(c, T.StringType()).simpleString()}" for c in columns)
         self.spark.sql(f"DROP TABLE IF EXISTS {quote_name(self.name)}")
         self.spark.sql(
@@ -221,6 +221,15 @@ class BronzeTable:
         self.spark.sql(f"ALTER TABLE {quote_name(self.name)} RECOVER PARTITIONS")
 
 
+def ensure_database(spark: SparkSession, name: str) -> None:
+    """Create a catalog database if missing; tolerate a concurrent creator."""
+    try:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(name)}")
+    except Exception:
+        if not spark.catalog.databaseExists(name):
+            raise
+
+
 def drop_change_columns(df: DataFrame) -> DataFrame:
     """Project change rows back to the bronze columns."""
     return df.drop(*CHANGE_COLUMNS)
