@@ -154,13 +154,19 @@ class BronzeTable:
     # -- loads --------------------------------------------------------------------------------
 
     def load(
-        self, batch: DataFrame, mode: str, commit_time: dt.datetime | None = None, version: int | None = None
+        self,
+        batch: DataFrame,
+        mode: str,
+        commit_time: dt.datetime | None = None,
+        version: int | None = None,
+        batch_rows: int | None = None,
     ) -> LoadResult:
         """Load one batch: create, replace (FullLoad), append (DeltaLoad) or skip (none).
 
         A batch without rows writes no version; its new columns are still added. A caller
         that replays a batch (a restarted stream) passes the batch's own ``version``: the
-        load then rewrites exactly that version's folders instead of adding another.
+        load then rewrites exactly that version's folders instead of adding another. A
+        caller that has counted the batch passes ``batch_rows`` to save a pass over it.
         """
         if mode not in LOAD_MODES:
             raise ValueError(f"unknown load mode {mode!r}")
@@ -171,7 +177,8 @@ class BronzeTable:
         types = {f.name: f.dataType for f in current.schema.fields} if current is not None else {}
         types.update({f.name: f.dataType for f in batch.schema.fields if f.name not in types})
         columns = evolve_columns(table_columns, batch.columns)
-        if batch.isEmpty():
+        empty = batch.isEmpty() if batch_rows is None else batch_rows == 0
+        if empty:
             if current is not None and len(columns) > len(table_columns):
                 self._register(self.base_version(), columns, types)
             return LoadResult(None, "skip", 0)
@@ -195,7 +202,7 @@ class BronzeTable:
         written = self.spark.read.parquet(vdir).where(F.col(CHANGE_TYPE) == INSERT).select(*columns)
         written.write.mode("overwrite").parquet(f"{self._snapshot_dir(base)}/{LOAD_VERSION}={version}")
         self._register(base, columns, types)
-        return LoadResult(version, kind, int(written.count()))
+        return LoadResult(version, kind, int(written.count()) if batch_rows is None else batch_rows)
 
     def _tag(self, rows: DataFrame, change: str, version: int, commit_time: dt.datetime) -> DataFrame:
         return rows.select(
