@@ -7,7 +7,6 @@ import re
 from collections import Counter, defaultdict
 
 import duckdb
-import pytest
 from pyspark.sql import functions as F
 
 from tidemark.plans import landing_jobs, replay

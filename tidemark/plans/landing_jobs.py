@@ -300,10 +300,6 @@ def late_arriving_versions(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- column profiles and types ------------------------------------------------------------
 
 
-def _header_has(column: str) -> Column:
-    return F.array_contains(F.split(F.col("header"), ","), column)
-
-
 def header_columns(files: DataFrame, *group: str) -> DataFrame:
     """Distinct (group..., column_name) pairs named in file headers."""
     return files.select(*group, F.explode(F.split("header", ",")).alias("column_name")).distinct()
