@@ -21,7 +21,7 @@ from tidemark.functions.text import (
     text_timestamp,
     type_candidates,
 )
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import read_table, spread
 
 PERCENTILES = (50, 90, 99)
 
@@ -34,13 +34,18 @@ def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "landed_rows")
 
 
-def lines_with_files(spark: SparkSession, base_dir: str, *file_columns: str) -> DataFrame:
-    """Landed lines with the named columns of their file (``header`` also as ``__cols``)."""
+def lines_with_files(spark: SparkSession, base_dir: str, *file_columns: str, parse_heavy: bool = False) -> DataFrame:
+    """Landed lines with the named columns of their file (``header`` also as ``__cols``).
+
+    ``parse_heavy`` marks jobs that parse every value of every line; their scan is spread
+    over all cores when it arrives in fewer splits.
+    """
     files = _files(spark, base_dir)
     cols = [F.col(c) for c in file_columns]
     if "header" in file_columns:
         cols.append(F.split("header", ",").alias("__cols"))
-    return _lines(spark, base_dir).join(files.select("file_id", *cols), "file_id")
+    lines = spread(_lines(spark, base_dir)) if parse_heavy else _lines(spark, base_dir)
+    return lines.join(files.select("file_id", *cols), "file_id")
 
 
 def file_line_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -307,7 +312,7 @@ def header_columns(files: DataFrame, *group: str) -> DataFrame:
 
 def source_column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per source and header column: values, empties, distinct values and longest value."""
-    lw = lines_with_files(spark, base_dir, "source_name", "header")
+    lw = lines_with_files(spark, base_dir, "source_name", "header", parse_heavy=True)
     pairs = ", ".join(f"'{c}', `{c}`" for c in LANDED_COLUMNS)
     long = lw.select(
         "source_name", "__cols", F.expr(f"stack({len(LANDED_COLUMNS)}, {pairs}) as (column_name, value)")
@@ -352,7 +357,7 @@ def type_flags(lines: DataFrame, group: list[str]) -> DataFrame:
 
 def infer_column_types(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per source and header column: the narrowest type all its landed text fits."""
-    lw = lines_with_files(spark, base_dir, "source_name", "header")
+    lw = lines_with_files(spark, base_dir, "source_name", "header", parse_heavy=True)
     types = type_flags(lw, ["source_name"])
     cols = header_columns(_files(spark, base_dir), "source_name")
     out = cols.join(types, ["source_name", "column_name"], "left")
@@ -361,7 +366,7 @@ def infer_column_types(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def type_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per source column: runs whose batch infers another type than the previous batch."""
-    lw = lines_with_files(spark, base_dir, "source_name", "run_id", "header")
+    lw = lines_with_files(spark, base_dir, "source_name", "run_id", "header", parse_heavy=True)
     types = type_flags(lw, ["source_name", "run_id"])
     present = header_columns(_files(spark, base_dir), "source_name", "run_id")
     batches = lw.select("source_name", "run_id").distinct()

@@ -4,24 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Row-level tables whose scans feed per-row parsing; see :func:`read_table`.
-ROW_TABLES = frozenset({"landed_rows", "bronze_feed", "silver_current"})
-
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<base_dir>/<name>.parquet``.
+    """Read table ``name`` stored as ``<base_dir>/<name>.parquet``."""
+    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than cores round-robin over the default parallelism.
 
-    A row-level table stored as fewer splits than the cluster has cores (one large row
-    group, say) is spread round-robin over the default parallelism, so per-row work
-    does not run in a single task. Large inputs already have many splits and are left
-    as they are.
+    For inputs stored as one large row group, per-row parsing would otherwise run in one
+    task. Inputs with enough splits (any large table) are returned unchanged.
     """
-    df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
-    if name in ROW_TABLES:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def table_scan(spark: SparkSession, name: str) -> DataFrame:
