@@ -527,33 +527,27 @@ def silver_counts_after_each_run(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def scd2_flow_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Type-2 flows: every business-time version per key with validity intervals."""
+    """Type-2 flows: every business-time version per key with validity intervals.
+
+    Per key and time one version survives: the later run, then the flow's own ordering
+    columns, then the remaining columns, all descending. Flows that share an ordering
+    list are ranked together, so every ordering column keeps its type.
+    """
     recs = all_records(spark, base_dir).where(F.trim(F.col("scd_type")) == "2")
     h = load_history(spark, base_dir, recs)
     fc = FlowConversions(spark, h.flows)
     rows = _valid(fc.convert(final_bronze_lines(h))).where(F.col("s_" + BUSINESS_TIME).isNotNull())
-    # Per flow: its own ordering columns after the business time, then the remaining ones.
-    order_tail = []
-    for c in COMMON:
-        if c in ("invoice_no", BUSINESS_TIME):
-            continue
-        order_tail.append(c)
-    explicit = []
+    groups: dict[tuple, list[int]] = {}
     for i, f in enumerate(h.flows):
-        extra = [c for c in f.order_columns if c != BUSINESS_TIME and c in COMMON]
-        explicit.append((i, extra))
-    ranked_cols = []
-    for pos in range(max((len(e) for _, e in explicit), default=0)):
-        ranked_cols.append(
-            fc._per_flow_case([F.col("s_" + e[pos]).cast("string") if pos < len(e) else None for _, e in explicit])
-        )
-    version_order = [F.col(RUN_KEY).desc()]
-    for pos, col in enumerate(ranked_cols):
-        rows = rows.withColumn(f"__o{pos}", col)
-    version_order += [F.col(f"__o{pos}").desc_nulls_last() for pos in range(len(ranked_cols))]
-    version_order += [F.col("s_" + c).desc_nulls_last() for c in order_tail]
-    rows = rows.withColumn("__time", F.col("s_" + BUSINESS_TIME))
-    hist = scd2_history(rows, [FLOW, "__key"], "__time", version_order)
-    return hist.select(
-        "silver_table", *[F.col("s_" + c).alias(c) for c in COMMON], "valid_from", "valid_to", "is_current"
-    )
+        own = tuple(c for c in f.order_columns if c != BUSINESS_TIME and c in COMMON)
+        groups.setdefault(own, []).append(i)
+    parts = []
+    for own, members in groups.items():
+        rest = [c for c in COMMON if c not in ("invoice_no", BUSINESS_TIME) and c not in own]
+        order = [F.col(RUN_KEY).desc()] + [F.col("s_" + c).desc_nulls_last() for c in list(own) + rest]
+        mine = rows.where(F.col(FLOW).isin(*members)).withColumn("__time", F.col("s_" + BUSINESS_TIME))
+        parts.append(scd2_history(mine, [FLOW, "__key"], "__time", order))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("silver_table", *[F.col("s_" + c).alias(c) for c in COMMON], "valid_from", "valid_to", "is_current")
