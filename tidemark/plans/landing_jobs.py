@@ -69,16 +69,29 @@ def _latencies(spark: SparkSession, base_dir: str) -> DataFrame:
     return lw.select("source_name", lat.alias("latency")).where(F.col("latency").isNotNull())
 
 
-def exact_percentiles(values: DataFrame, group: str, value: str, percents=PERCENTILES) -> DataFrame:
+def exact_percentiles(
+    values: DataFrame, group: str, value: str, percents=PERCENTILES, bucket_width: int = 3600
+) -> DataFrame:
     """Nearest-rank percentiles per group: the smallest value with p% of values at or below.
 
-    Values are first counted per distinct value, so the ordered window per group holds
-    one row per distinct value, not one per input row.
+    Values are counted per distinct value first. Running counts are then built in two
+    levels, so no group becomes a single window partition: within (group, value bucket),
+    and over the much smaller per-bucket totals of each group. The pick is an ordinary
+    (partially pre-aggregated) aggregation.
     """
     counts = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("__n"))
-    running = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(group)
-    cum = counts.withColumn("__cum", F.sum("__n").over(running)).withColumn("__total", F.sum("__n").over(whole))
+    counts = counts.withColumn("__b", F.floor(F.col(value) / F.lit(bucket_width)))
+    buckets = counts.groupBy(group, "__b").agg(F.sum("__n").alias("__bn"))
+    by_bucket = Window.partitionBy(group).orderBy("__b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    buckets = buckets.select(
+        group,
+        "__b",
+        (F.sum("__bn").over(by_bucket) - F.col("__bn")).alias("__before"),
+        F.sum("__bn").over(Window.partitionBy(group)).alias("__total"),
+    )
+    in_bucket = Window.partitionBy(group, "__b").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = counts.withColumn("__in", F.sum("__n").over(in_bucket)).join(buckets, [group, "__b"])
+    cum = cum.withColumn("__cum", F.col("__before") + F.col("__in"))
     aggs = [F.max("__total").cast("bigint").alias("lines")]
     for p in percents:
         aggs.append(F.min(F.when(F.col("__cum") * 100 >= F.col("__total") * p, F.col(value))).alias(f"p{p}"))
