@@ -168,3 +168,14 @@ def test_infer_types_against_brute_force(spark, sf_small):
     want = {k: next((t for t in order if fit[k] and t in fit[k]), "string") for k in present}
     got = {(r[0], r[1]): r[2] for r in landing_jobs.infer_column_types(spark, sf_small).collect()}
     assert got == want
+
+
+def test_quarantine_summary_adds_up(spark, sf_small):
+    detail = Counter(
+        (r["silver_table"], r["reason"], r["column_name"]) for r in replay.quarantine_invalid_rows(spark, sf_small).collect()
+    )
+    summary = Counter()
+    for r in replay.quarantine_summary(spark, sf_small).collect():
+        summary[(r["silver_table"], r["reason"], r["column_name"])] += r["lines"]
+        assert 0 < r["share"] <= 1 and r["lines"] <= r["batch_lines"]
+    assert summary == detail

@@ -373,23 +373,58 @@ def conform_landed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return kept.select("silver_table", "file_id", "line_no", *[F.col("s_" + c).alias(c) for c in COMMON])
 
 
-def quarantine_invalid_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Landed lines a flow's conversion rejects, with the reason and offending text."""
-    h = load_history(spark, base_dir, all_records(spark, base_dir))
+def quarantine_issues(spark: SparkSession, h: History) -> DataFrame:
+    """Per distinct landed line of each flow: one row per rejection reason and column."""
     fc = FlowConversions(spark, h.flows)
     lines = flow_lines(h).dropDuplicates([FLOW, "file_id", "line_no"])
+    issue = "array<struct<reason:string,column_name:string,raw_value:string>>"
     null_key = F.when(
         fc.key_raw_blank(),
-        F.array(F.struct(F.lit("null_key").alias("reason"), F.lit(None).cast("string").alias("column_name"), F.lit(None).cast("string").alias("raw_value"))),
-    ).otherwise(F.array().cast("array<struct<reason:string,column_name:string,raw_value:string>>"))
+        F.array(
+            F.struct(
+                F.lit("null_key").alias("reason"),
+                F.lit(None).cast("string").alias("column_name"),
+                F.lit(None).cast("string").alias("raw_value"),
+            )
+        ),
+    ).otherwise(F.array().cast(issue))
     bad = F.transform(
         F.coalesce(fc.bad_values(), F.array().cast("array<struct<column_name:string,raw_value:string>>")),
         lambda x: F.struct(F.lit("bad_value").alias("reason"), x["column_name"].alias("column_name"), x["raw_value"].alias("raw_value")),
     )
-    issues = lines.select("silver_table", "file_id", "line_no", F.explode(F.concat(null_key, bad)).alias("__i"))
-    return issues.select(
-        "silver_table", "file_id", "line_no", "__i.reason", "__i.column_name", "__i.raw_value"
-    ).distinct()
+    issues = lines.select(FLOW, "silver_table", "run_id", "file_id", "line_no", F.explode(F.concat(null_key, bad)).alias("__i"))
+    return issues.select(FLOW, "silver_table", "run_id", "file_id", "line_no", "__i.reason", "__i.column_name", "__i.raw_value")
+
+
+def quarantine_invalid_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed lines a flow's conversion rejects, with the reason and offending text."""
+    h = load_history(spark, base_dir, all_records(spark, base_dir))
+    issues = quarantine_issues(spark, h)
+    return issues.select("silver_table", "file_id", "line_no", "reason", "column_name", "raw_value").distinct()
+
+
+def quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per flow, run, reason and column: quarantined lines and their share of the batch.
+
+    A monitoring view of conversion failures: a source whose share of rejected lines
+    jumps at a run has changed its format or its data.
+    """
+    h = load_history(spark, base_dir, all_records(spark, base_dir))
+    issues = quarantine_issues(spark, h).select(FLOW, "silver_table", "run_id", "file_id", "line_no", "reason", "column_name").distinct()
+    per = issues.groupBy(FLOW, "silver_table", "run_id", "reason", "column_name").agg(F.count(F.lit(1)).alias("lines"))
+    batch = flow_lines(h).dropDuplicates([FLOW, "file_id", "line_no"]).groupBy(FLOW, "run_id").agg(
+        F.count(F.lit(1)).alias("batch_lines")
+    )
+    out = per.join(batch, [FLOW, "run_id"])
+    return out.select(
+        "silver_table",
+        "run_id",
+        "reason",
+        "column_name",
+        F.col("lines").cast("bigint").alias("lines"),
+        F.col("batch_lines").cast("bigint").alias("batch_lines"),
+        (F.col("lines") / F.col("batch_lines")).alias("share"),
+    )
 
 
 # --- silver replays ---------------------------------------------------------------------------
