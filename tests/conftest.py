@@ -20,7 +20,9 @@ def data_root() -> str:
 def spark(tmp_path_factory):
     from tidemark.session import local_session
 
-    session = local_session("tidemark-tests", cores="*", shuffle_partitions=8)
+    session = local_session(
+        "tidemark-tests", cores="*", shuffle_partitions=8, warehouse_dir=str(tmp_path_factory.mktemp("warehouse"))
+    )
     session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
     session.stop()
