@@ -98,7 +98,7 @@ def referenced_columns(expr: str) -> frozenset:
 def compile_conversion(spark: SparkSession, exprs: list[str] | tuple[str, ...]) -> Conversion:
     """Analyse an expression list once (no job runs) and prepare its safe form."""
     exprs = tuple(exprs)
-    empty = spark.createDataFrame([], LANDED_TEXT_SCHEMA)
+    empty = spark.range(0).select(*[F.lit(None).cast("string").alias(f.name) for f in LANDED_TEXT_SCHEMA.fields])
     names = tuple(empty.selectExpr(*exprs).columns)
     safe = tuple(
         _PLAIN_CAST_WORD.sub("try_cast(", _COLUMN_CAST.sub(lambda m: safe_cast_sql(m[2], m[3]), e)) for e in exprs

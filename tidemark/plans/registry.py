@@ -165,9 +165,10 @@ class FlowSpec:
 def collect_flows(records: DataFrame, max_flows: int = MAX_FLOWS) -> list[FlowSpec]:
     """Collect registry records (bounded configuration) in silver-table order."""
     recs = with_names(records)
-    rows = recs.orderBy("silver_table", "source_name", "raw_table").limit(max_flows + 1).collect()
+    rows = recs.limit(max_flows + 1).collect()
     if len(rows) > max_flows:
         raise ValueError(f"registry holds more than the {max_flows} records allowed")
+    rows.sort(key=lambda r: tuple("" if r[c] is None else r[c] for c in ("silver_table", "source_name", "raw_table")))
     return [
         FlowSpec(
             **{

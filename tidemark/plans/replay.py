@@ -20,7 +20,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidemark.functions.columns import BUSINESS_TIME, LANDED_COLUMNS, REGISTRY_FIELDS, SILVER_TYPES
 from tidemark.functions.convert import Conversion, compile_conversion
@@ -33,7 +32,7 @@ from tidemark.plans.registry import (
     flow_status_reasons,
     registry_from_table,
 )
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import read_table, spread
 
 RUN_KEY = "__run_key"
 FLOW = "__flow"
@@ -52,18 +51,22 @@ class History:
     lines: DataFrame
 
     def flow_frame(self) -> DataFrame:
-        """The flows as a small DataFrame (bounded by the registry size check)."""
-        schema = T.StructType(
-            [
-                T.StructField(FLOW, T.IntegerType()),
-                T.StructField("source_name", T.StringType()),
-                T.StructField("initial_load", T.StringType()),
-                T.StructField("raw_table", T.StringType()),
-                T.StructField("silver_table", T.StringType()),
-            ]
-        )
-        rows = [(i, f.source_name, f.initial_load, f.raw_table, f.silver_table) for i, f in enumerate(self.flows)]
-        return F.broadcast(self.spark.createDataFrame(rows, schema))
+        """The flows as a small DataFrame built from literals (bounded by the registry check)."""
+        if not self.flows:
+            return self.spark.range(0).select(
+                F.lit(0).alias(FLOW), *[F.lit(None).cast("string").alias(c) for c in ("source_name", "initial_load", "raw_table", "silver_table")]
+            )
+        rows = [
+            F.struct(
+                F.lit(i).alias(FLOW),
+                F.lit(f.source_name).alias("source_name"),
+                F.lit(f.initial_load).alias("initial_load"),
+                F.lit(f.raw_table).alias("raw_table"),
+                F.lit(f.silver_table).alias("silver_table"),
+            )
+            for i, f in enumerate(self.flows)
+        ]
+        return F.broadcast(self.spark.range(1).select(F.explode(F.array(*rows)).alias("__f")).select("__f.*"))
 
 
 def load_history(spark: SparkSession, base_dir: str, records: DataFrame) -> History:
@@ -76,7 +79,7 @@ def load_history(spark: SparkSession, base_dir: str, records: DataFrame) -> Hist
         flows=collect_flows(records),
         runs=runs,
         files=read_table(spark, base_dir, "source_files"),
-        lines=read_table(spark, base_dir, "landed_rows"),
+        lines=spread(read_table(spark, base_dir, "landed_rows")),
     )
 
 
@@ -279,23 +282,38 @@ class FlowConversions:
     def _flows_of(self, schema_index: int) -> list[int]:
         return [i for i, s in self.flow_schema.items() if s == schema_index]
 
-    def _case(self, per_schema: Iterable[Column | None]) -> Column:
-        expr = None
-        for s, value in enumerate(per_schema):
-            if value is None:
+    @staticmethod
+    def _grouped_case(branches: list[tuple[list[int], Column | None, str]]) -> Column:
+        """One CASE over flow groups, branches with the same expression text merged.
+
+        Most flows share their expressions; merging keeps the generated code (and its
+        compile time) proportional to the distinct expressions, not to the flows.
+        """
+        by_text: dict[str, tuple[list[int], Column]] = {}
+        for flows, value, text in branches:
+            if value is None or not flows:
                 continue
-            cond = F.col(FLOW).isin(*self._flows_of(s))
+            if text in by_text:
+                by_text[text][0].extend(flows)
+            else:
+                by_text[text] = (list(flows), value)
+        if not by_text:
+            return F.lit(None)
+        if len(by_text) == 1:
+            return next(iter(by_text.values()))[1]
+        expr = None
+        for flows, value in by_text.values():
+            cond = F.col(FLOW).isin(*flows)
             expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-        return expr if expr is not None else F.lit(None)
+        return expr
+
+    def _case(self, per_schema: Iterable[Column | None]) -> Column:
+        return self._grouped_case(
+            [(self._flows_of(s), v, str(v)) for s, v in enumerate(per_schema)]
+        )
 
     def _per_flow_case(self, per_flow: Iterable[Column | None]) -> Column:
-        expr = None
-        for i, value in enumerate(per_flow):
-            if value is None:
-                continue
-            cond = F.col(FLOW) == F.lit(i)
-            expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-        return expr if expr is not None else F.lit(None)
+        return self._grouped_case([([i], v, str(v)) for i, v in enumerate(per_flow)])
 
     def common(self, name: str) -> Column:
         """A common silver column, typed; price comes from the flow's price expression."""
