@@ -179,3 +179,14 @@ def test_quarantine_summary_adds_up(spark, sf_small):
         summary[(r["silver_table"], r["reason"], r["column_name"])] += r["lines"]
         assert 0 < r["share"] <= 1 and r["lines"] <= r["batch_lines"]
     assert summary == detail
+
+
+def test_silver_freshness_matches_replay(spark, sf_small):
+    fresh = {r["silver_table"]: r for r in replay.silver_freshness(spark, sf_small).collect()}
+    silver = replay.replay_all_runs_upsert(spark, sf_small).groupBy("silver_table").agg(
+        F.count(F.lit(1)).alias("n"), F.max("Effective_TimeStamp").alias("t")
+    )
+    for r in silver.collect():
+        f = fresh[r["silver_table"]]
+        assert f["silver_rows"] == r["n"] and f["newest_business_time"] == r["t"]
+        assert f["lag_hours"] == (f["last_load_time"] - f["newest_business_time"]).total_seconds() / 3600

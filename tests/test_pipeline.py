@@ -87,3 +87,12 @@ def test_registry_refuses_second_record_for_a_silver_table(spark, tmp_path):
     rows = {r["silver_table"]: r for r in registered_flows(spark, path).collect()}
     assert rows["silver.good_invoices"]["raw_destination_path"] == "/lake/raw/raw/good_raw"
     assert rows["silver.good_invoices"]["silver_destination_path"] == "/lake/silver/silver/good_invoices"
+
+
+def test_command_line_run_reports_failures(sf_small, tmp_path, spark, capsys):
+    from tidemark.__main__ import main
+
+    code = main(["run", "--tables", sf_small, "--lake", str(tmp_path / "lake"), "--audit", str(tmp_path / "audit")])
+    lines = capsys.readouterr().out.strip().splitlines()
+    assert code == 1 and len(lines) == 11
+    assert any('"status": "failed"' in line for line in lines)

@@ -604,3 +604,28 @@ def scd2_flow_history(spark: SparkSession, base_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("silver_table", *[F.col("s_" + c).alias(c) for c in COMMON], "valid_from", "valid_to", "is_current")
+
+
+def silver_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per upsert flow: when silver was last loaded, its newest business time, and the lag.
+
+    A monitoring view: a flow whose newest invoice version is far older than its last
+    load receives stale deliveries (or none at all).
+    """
+    h = load_history(spark, base_dir, _upsert_records(spark, base_dir))
+    versions = load_versions(h).where(F.col("version").isNotNull())
+    last = versions.groupBy(FLOW).agg(F.max(RUN_KEY).alias("__last"))
+    newest = upsert_silver(h).groupBy(FLOW, "silver_table").agg(
+        F.max("s_" + BUSINESS_TIME).alias("newest_business_time"), F.count(F.lit(1)).alias("silver_rows")
+    )
+    out = newest.join(last, FLOW)
+    load_time = F.col("__last.job_trigger_time").cast("timestamp")
+    lag = (F.unix_micros(load_time) - F.unix_micros(F.col("newest_business_time"))) / F.lit(3_600_000_000.0)
+    return out.select(
+        "silver_table",
+        F.col("__last.run_id").alias("last_run_id"),
+        load_time.alias("last_load_time"),
+        "newest_business_time",
+        F.col("silver_rows").cast("bigint").alias("silver_rows"),
+        lag.alias("lag_hours"),
+    )
