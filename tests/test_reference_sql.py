@@ -50,6 +50,8 @@ CASES = [
     (landing_jobs.late_arriving_versions, "late_landed_versions"),
     (landing_jobs.data_quality_scorecard, "batch_quality_scores"),
     (landing_jobs.source_column_profile, "source_text_profile"),
+    (landing_jobs.infer_column_types, "inferred_column_types"),
+    (landing_jobs.type_drift_report, "run_type_changes"),
     (replay.bronze_initial_load, "first_bronze_batches"),
     (replay.bronze_full_load, "full_load_batches"),
     (replay.bronze_append_load, "appended_bronze_rows"),
