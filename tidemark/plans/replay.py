@@ -153,15 +153,27 @@ def final_bronze_lines(h: History) -> DataFrame:
 
 
 def change_feed_lines(h: History) -> DataFrame:
-    """The change feed: one insert per written line; a replace also deletes every old row."""
+    """The change feed: one insert per written line; a replace also deletes every old row.
+
+    One pass over the written lines: a line of version ``v`` yields its insert at ``v``
+    and, when version ``v + 1`` replaces bronze, its delete at ``v + 1`` (bronze before a
+    replace is exactly the previous written batch, since a replace follows a create or a
+    replace, never an append).
+    """
     vl = versioned_lines(h)
-    inserts = vl.withColumn("_change_type", F.lit("insert")).withColumn("_commit_version", F.col("version"))
-    replaces = load_versions(h).where(F.col("__kind") == "replace").select(
-        FLOW, (F.col("version") - 1).alias("version"), F.col("version").alias("_commit_version")
+    replaced = load_versions(h).where(F.col("__kind") == "replace").select(
+        FLOW, (F.col("version") - 1).alias("version"), F.lit(True).alias("__replaced_next")
+    )
+    tagged = vl.join(replaced, [FLOW, "version"], "left")
+    changes = F.array_compact(
+        F.array(
+            F.struct(F.lit("insert").alias("t"), F.col("version").alias("v")),
+            F.when(F.col("__replaced_next"), F.struct(F.lit("delete").alias("t"), (F.col("version") + 1).alias("v"))),
+        )
     )
-    deletes = vl.join(replaces, [FLOW, "version"]).withColumn("_change_type", F.lit("delete"))
-    cols = [FLOW, "raw_table", "silver_table", "initial_load", "_commit_version", "_change_type", RUN_KEY, "run_id", *LANDED_COLUMNS]
-    return inserts.select(*cols).unionByName(deletes.select(*cols))
+    out = tagged.select("*", F.explode(changes).alias("__c"))
+    cols = [FLOW, "raw_table", "silver_table", "initial_load", RUN_KEY, "run_id", *LANDED_COLUMNS]
+    return out.select(*cols, F.col("__c.t").alias("_change_type"), F.col("__c.v").cast("bigint").alias("_commit_version"))
 
 
 # --- bronze queries ----------------------------------------------------------------------------
@@ -462,7 +474,7 @@ def newest_per_key(converted: DataFrame, order_tail: Sequence[Column]) -> DataFr
 
 
 def _upsert_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return accepted_records(spark, base_dir).where(F.trim(F.col("scd_type")) != "2")
+    return accepted_records(spark, base_dir).where(F.coalesce(F.trim(F.col("scd_type")), F.lit("")) != "2")
 
 
 def upsert_silver(h: History) -> DataFrame:
