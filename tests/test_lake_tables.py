@@ -131,3 +131,18 @@ def test_incremental_upsert_equals_rebuild(spark, tmp_path):
     load_silver(spark, flow, bronze, rebuilt, UPSERT)
     assert sorted(map(tuple, inc.current().collect())) == sorted(map(tuple, rebuilt.current().collect()))
     assert not set(CHANGE_COLUMNS) & set(inc.current().columns)
+
+
+def test_replayed_stream_batch_is_not_loaded_twice_and_crashed_folders_stay(spark, tmp_path):
+    bronze = BronzeTable(spark, str(tmp_path / "raw"), "raw_replay.sales_raw")
+    first = bronze.load(_batch(spark, BATCH_A), "DeltaLoad", batch_id=0)
+    # A crashed write of another load leaves an incomplete version folder behind.
+    crashed = tmp_path / "raw" / "changes" / f"_commit_version={first.version + 1}"
+    crashed.mkdir(parents=True)
+    (crashed / "part-0.parquet").write_bytes(b"not parquet")
+    again = bronze.load(_batch(spark, BATCH_A), "DeltaLoad", batch_id=0)
+    assert again.kind == "replayed" and again.version == first.version
+    nxt = bronze.load(_batch(spark, BATCH_B), "DeltaLoad", batch_id=1)
+    assert nxt.version == first.version + 2 and crashed.exists()
+    assert bronze.versions() == [first.version, nxt.version]
+    assert bronze.current().count() == len(BATCH_A) + len(BATCH_B)

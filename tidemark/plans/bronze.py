@@ -2,13 +2,16 @@
 
 Layout under the table folder (see :mod:`tidemark.sources.lake`):
 
-* ``changes/_commit_version=<n>/``: the change rows of load ``n``, written first, plus a
-  ``_LOAD_KIND_<kind>`` marker file (``create``, ``append`` or ``replace``);
+* ``changes/_commit_version=<n>/``: the change rows of load ``n``, written first; marker
+  files ``changes/_kinds/<n>_<kind>`` (create or replace) and, for stream batches,
+  ``changes/_batches/<batch>_<n>`` are written before it;
 * ``snapshot-<b>/_load_version=<n>/``: bronze rows, where ``b`` is the last create or
   replace. An append adds a partition; a replace starts a new snapshot folder.
 
-A load derives its bronze partition from the feed version it has just written, so a
-retried load rewrites only its own version's folders and never loads a batch twice.
+A load derives its bronze partition from the feed version it has just written. Loads only
+ever write new folders: a crashed write leaves an incomplete folder that is never read
+and whose number is never reused; a committed feed version whose bronze partition is
+missing is completed by the next load.
 """
 
 from __future__ import annotations
@@ -22,10 +25,9 @@ from pyspark.sql import types as T
 
 from tidemark.functions.columns import CHANGE_COLUMNS, CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION, DELETE, INSERT
 from tidemark.functions.registry_rules import DELTA_LOAD, FULL_LOAD, LOAD_MODES
-from tidemark.sources.lake import LakeFS, quote_name, version_dir
+from tidemark.sources.lake import CHANGES, LakeFS, quote_name, version_dir
 
 LOAD_VERSION = "_load_version"
-KIND_MARKER = "_LOAD_KIND"
 
 
 @dataclass(frozen=True)
@@ -86,13 +88,24 @@ class BronzeTable:
     def versions(self) -> list[int]:
         return self.fs.committed_versions(self.path)
 
+    def _marker_dir(self, what: str) -> str:
+        return f"{self.path}/{CHANGES}/_{what}"
+
     def kind(self, version: int) -> str:
-        vdir = version_dir(self.path, version)
         for kind in ("create", "replace"):
-            if self.fs.exists(f"{vdir}/{KIND_MARKER}_{kind}"):
+            if self.fs.exists(f"{self._marker_dir('kinds')}/{version}_{kind}"):
                 return kind
         return "append"
 
+    def version_of_batch(self, batch_id: int) -> int | None:
+        """The committed version that holds stream batch ``batch_id``, if any."""
+        committed = set(self.versions())
+        for name in self.fs.list_files(self._marker_dir("batches")):
+            b, _, v = name.partition("_")
+            if b == str(batch_id) and v.isdigit() and int(v) in committed:
+                return int(v)
+        return None
+
     def base_version(self) -> int | None:
         """The last create or replace version: bronze holds its rows and later appends."""
         return self._base_of(self.versions())
@@ -158,20 +171,25 @@ class BronzeTable:
         batch: DataFrame,
         mode: str,
         commit_time: dt.datetime | None = None,
-        version: int | None = None,
+        batch_id: int | None = None,
         batch_rows: int | None = None,
     ) -> LoadResult:
         """Load one batch: create, replace (FullLoad), append (DeltaLoad) or skip (none).
 
-        A batch without rows writes no version; its new columns are still added. A caller
-        that replays a batch (a restarted stream) passes the batch's own ``version``: the
-        load then rewrites exactly that version's folders instead of adding another. A
-        caller that has counted the batch passes ``batch_rows`` to save a pass over it.
+        A batch without rows writes no version; its new columns are still added. Every load
+        writes new folders only: a version number is never reused, even after a crashed
+        write. A stream passes its ``batch_id``: a batch already committed is not loaded
+        again. A caller that has counted the batch passes ``batch_rows``.
         """
         if mode not in LOAD_MODES:
             raise ValueError(f"unknown load mode {mode!r}")
+        if batch_id is not None:
+            done = self.version_of_batch(batch_id)
+            if done is not None:
+                return LoadResult(done, "replayed", 0)
         commit_time = commit_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        versions = [v for v in self.versions() if version is None or v < version]
+        self._repair()
+        versions = self.versions()
         current = self._state_before(versions) if versions else None
         table_columns = current.columns if current is not None else []
         types = {f.name: f.dataType for f in current.schema.fields} if current is not None else {}
@@ -190,20 +208,45 @@ class BronzeTable:
             kind = "append"
         else:
             return LoadResult(None, "skip", 0)
-        version = version if version is not None else (versions[-1] if versions else 0) + 1
+        version = max(self.fs.version_numbers(self.path), default=0) + 1
         rows = align(batch, columns, types)
         feed = self._tag(rows, INSERT, version, commit_time)
         if kind == "replace" and current is not None:
             feed = self._tag(align(current, columns, types), DELETE, version, commit_time).unionByName(feed)
+        if kind != "append":
+            self.fs.touch(f"{self._marker_dir('kinds')}/{version}_{kind}")
+        if batch_id is not None:
+            self.fs.touch(f"{self._marker_dir('batches')}/{batch_id}_{version}")
         vdir = version_dir(self.path, version)
-        feed.drop(COMMIT_VERSION).write.mode("overwrite").parquet(vdir)
-        self.fs.touch(f"{vdir}/{KIND_MARKER}_{kind}")
+        feed.drop(COMMIT_VERSION).write.parquet(vdir)
         base = version if kind in ("create", "replace") else self._base_of(versions)
-        written = self.spark.read.parquet(vdir).where(F.col(CHANGE_TYPE) == INSERT).select(*columns)
-        written.write.mode("overwrite").parquet(f"{self._snapshot_dir(base)}/{LOAD_VERSION}={version}")
+        written = self._write_partition(base, version, columns)
         self._register(base, columns, types)
         return LoadResult(version, kind, int(written.count()) if batch_rows is None else batch_rows)
 
+    def _write_partition(self, base: int, version: int, columns: list[str]) -> DataFrame:
+        """Write bronze rows of ``version`` (its feed inserts) as a snapshot partition."""
+        written = self.spark.read.parquet(version_dir(self.path, version)).where(F.col(CHANGE_TYPE) == INSERT).select(*columns)
+        written.write.parquet(f"{self._snapshot_dir(base)}/{LOAD_VERSION}={version}")
+        return written
+
+    def _repair(self) -> None:
+        """Finish a load that committed its feed version but crashed before its bronze partition."""
+        versions = self.versions()
+        base = self._base_of(versions)
+        if base is None:
+            return
+        for v in versions:
+            if v < base:
+                continue
+            part = f"{self._snapshot_dir(base)}/{LOAD_VERSION}={v}"
+            if self.fs.complete(part):
+                continue
+            if self.fs.exists(part):
+                raise RuntimeError(f"incomplete bronze partition {part}; move it aside to let the load rebuild it")
+            cols = [c for c in self.spark.read.parquet(version_dir(self.path, v)).columns if c not in CHANGE_COLUMNS]
+            self._write_partition(base, v, cols)
+
     def _tag(self, rows: DataFrame, change: str, version: int, commit_time: dt.datetime) -> DataFrame:
         return rows.select(
             "*",

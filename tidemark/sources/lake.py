@@ -48,6 +48,23 @@ class LakeFS:
         """Create an empty marker file."""
         self._fs(path).create(self._Path(path), True).close()
 
+    def version_numbers(self, table_path: str) -> list[int]:
+        """Every change-feed version folder, complete or not (a number is never reused)."""
+        base = f"{table_path}/{CHANGES}"
+        return sorted(int(m.group(1)) for m in (_VERSION_DIR.match(n) for n in self.list_dirs(base)) if m)
+
+    def list_files(self, path: str) -> list[str]:
+        if not self.exists(path):
+            return []
+        return [s.getPath().getName() for s in self._fs(path).listStatus(self._Path(path)) if s.isFile()]
+
+    def new_snapshot_dir(self, table_path: str, version: int) -> str:
+        """A snapshot folder name for ``version`` that does not exist yet."""
+        attempt = 0
+        while self.exists(f"{table_path}/snapshot-{version}-{attempt}"):
+            attempt += 1
+        return f"{table_path}/snapshot-{version}-{attempt}"
+
     def committed_versions(self, table_path: str) -> list[int]:
         """Change-feed versions whose directory is completely written, ascending."""
         base = f"{table_path}/{CHANGES}"

@@ -7,9 +7,9 @@ the upsert order is total, the winner over all versions equals the better of the
 winner and the batch's rows, so a batch costs its own rows plus its touched keys, never
 the whole history; late rows with older business times lose as they should.
 
-Each batch writes ``winners/snapshot-<id>`` and ``silver/snapshot-<id>`` (new folders);
-a restarted batch whose silver snapshot is complete is skipped, so no version is applied
-twice.
+Each batch writes new ``winners/snapshot-<id>-<attempt>`` and ``silver/snapshot-<id>-<attempt>``
+folders; a restarted batch whose silver snapshot is complete is skipped, so no version is
+applied twice, and a crashed attempt's folder is left unread.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ def merge_batch(
     """Merge one micro-batch of change rows into the winners and silver tables."""
     fs = LakeFS(spark)
     silver_dir, winners_dir = f"{state_dir}/silver", f"{state_dir}/winners"
-    if fs.complete(f"{silver_dir}/snapshot-{batch_id}"):
+    if any(v == batch_id for v, _, _ in fs.snapshots(silver_dir)):
         return
     rows = batch.where(F.col(CHANGE_TYPE) != UPDATE_PRE)
     columns = rows.columns
@@ -59,14 +59,15 @@ def merge_batch(
     new_winners = top_ranked(candidates, keys, single_winner_order(candidates, tie_columns), ties=False)
     kept_winners = anti(stored, rows, keys, null_safe=True) if stored is not None else None
     winners = new_winners if kept_winners is None else kept_winners.select(*columns).unionByName(new_winners)
-    winners.write.mode("overwrite").parquet(f"{winners_dir}/snapshot-{batch_id}")
-    fresh = spark.read.parquet(f"{winners_dir}/snapshot-{batch_id}")
+    winners_path = fs.new_snapshot_dir(winners_dir, batch_id)
+    winners.write.parquet(winners_path)
+    fresh = spark.read.parquet(winners_path)
     changed = semi(fresh, rows, keys, null_safe=True)
     current = spark.read.parquet(_latest(fs, silver_dir))
     silver = cast_to(anti(current, rows, keys, null_safe=True), target_types).unionByName(
         cast_to(changed.where(F.col(CHANGE_TYPE) != DELETE), target_types)
     )
-    silver.write.mode("overwrite").parquet(f"{silver_dir}/snapshot-{batch_id}")
+    silver.write.parquet(fs.new_snapshot_dir(silver_dir, batch_id))
 
 
 def stream_feed_to_silver(
@@ -85,7 +86,7 @@ def stream_feed_to_silver(
     fs = LakeFS(spark)
     silver_dir = f"{state_dir}/silver"
     if _latest(fs, silver_dir) is None:
-        cast_to(start_silver, target_types).write.mode("overwrite").parquet(f"{silver_dir}/snapshot-0")
+        cast_to(start_silver, target_types).write.parquet(fs.new_snapshot_dir(silver_dir, 0))
     stream = (
         spark.readStream.schema(feed_schema)
         .option("maxFilesPerTrigger", versions_per_batch)
