@@ -351,21 +351,32 @@ def source_column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 def type_flags(lines: DataFrame, group: list[str]) -> DataFrame:
     """Per group and landed column: the narrowest type every non-NULL value fits.
 
-    Values count only when their file's header lists the column. Each distinct value is
-    classified once: the lines are unpivoted and de-duplicated per group and column
-    first (combined before the shuffle), so repeated values cost no extra parsing.
+    One aggregation pass, no shuffle of values: each line is classified where it is read,
+    and per group only a count and one all-fit flag per candidate type are combined
+    (partially, before the shuffle). A value counts only when its file's header lists
+    the column. The small result is unpivoted to one row per column.
     """
-    pairs = ", ".join(f"'{c}', `{c}`" for c in LANDED_COLUMNS)
-    long = lines.select(
-        *group, "__cols", F.expr(f"stack({len(LANDED_COLUMNS)}, {pairs}) as (column_name, value)")
-    ).where(F.col("value").isNotNull() & F.array_contains(F.col("__cols"), F.col("column_name")))
-    values = long.select(*group, "column_name", "value").distinct()
-    fits = type_candidates(F.col("value"))
-    agg = values.groupBy(*group, "column_name").agg(
-        F.count(F.lit(1)).alias("__n"), *[F.bool_and(fits[t]).alias(t) for t in INFERRED_TYPES]
-    )
-    all_fit = {t: F.col(t) for t in INFERRED_TYPES}
-    return agg.select(*group, "column_name", narrowest_type(all_fit, F.col("__n")).alias("inferred_type"))
+    flags, aggs = [], []
+    for c in LANDED_COLUMNS:
+        present = F.array_contains(F.col("__cols"), F.lit(c)) & F.col(c).isNotNull()
+        flags.append(present.alias(f"{c}__p"))
+        aggs.append(F.count(F.when(F.col(f"{c}__p"), F.lit(1))).alias(f"{c}__n"))
+        for t, fits in type_candidates(F.col(c)).items():
+            flags.append(F.when(present, fits).alias(f"{c}__{t}"))
+            aggs.append(F.coalesce(F.bool_and(f"{c}__{t}"), F.lit(True)).alias(f"{c}__{t}"))
+    # Flags are computed in one projection, so shared sub-expressions are evaluated once.
+    wide = lines.select(*group, *flags).groupBy(*group).agg(*aggs)
+    structs = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.col(f"{c}__n").alias("n"),
+            *[F.col(f"{c}__{t}").alias(t) for t in INFERRED_TYPES],
+        )
+        for c in LANDED_COLUMNS
+    ]
+    long = wide.select(*group, F.explode(F.array(*structs)).alias("__c"))
+    fits = {t: F.col(f"__c.{t}") for t in INFERRED_TYPES}
+    return long.select(*group, F.col("__c.column_name").alias("column_name"), narrowest_type(fits, F.col("__c.n")).alias("inferred_type"))
 
 
 def infer_column_types(spark: SparkSession, base_dir: str) -> DataFrame:
