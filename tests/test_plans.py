@@ -24,3 +24,23 @@ def test_no_python_in_merges(spark, sf_small):
     for job in (feed_jobs.silver_merge_upsert, feed_jobs.silver_merge_strict, feed_jobs.merge_pending_versions_upsert):
         plan = _plan(job(spark, sf_small))
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_replay_ranking_limits_before_shuffle(spark, sf_small):
+    from tidemark.plans import replay
+
+    plan = _plan(replay.replay_all_runs_upsert(spark, sf_small))
+    assert "WindowGroupLimit" in plan
+    assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_bronze_changes_read_only_requested_versions(spark, tmp_path):
+    from tidemark.plans.bronze import BronzeTable
+
+    bronze = BronzeTable(spark, str(tmp_path / "raw"), "raw_prune.t")
+    for i in range(3):
+        bronze.load(spark.createDataFrame([(str(i),)], "invoice_no string"), "DeltaLoad")
+    df = bronze.changes(since=2)
+    files = {f.split("_commit_version=")[1].split("/")[0] for f in df.inputFiles()}
+    assert files == {"2", "3"}
+    assert sorted(r["invoice_no"] for r in df.collect()) == ["1", "2"]
