@@ -190,3 +190,19 @@ def test_silver_freshness_matches_replay(spark, sf_small):
         f = fresh[r["silver_table"]]
         assert f["silver_rows"] == r["n"] and f["newest_business_time"] == r["t"]
         assert f["lag_hours"] == (f["last_load_time"] - f["newest_business_time"]).total_seconds() / 3600
+
+
+def test_versions_per_run_rise_by_one_and_match_the_feed(spark, sf_small):
+    rows = replay.flow_versions_per_run(spark, sf_small).join(
+        spark.read.parquet(f"{sf_small}/load_runs.parquet").select("run_id", "job_trigger_time"), "run_id"
+    )
+    series = defaultdict(list)
+    for r in rows.orderBy("job_trigger_time", "run_id").collect():
+        series[r["raw_table"]].append(r)
+    feed_versions = {r["raw_table"]: r["versions"] for r in replay.feed_bronze_reconcile(spark, sf_small).collect()}
+    for table, points in series.items():
+        written = [p["version"] for p in points if p["version"] is not None]
+        assert written == list(range(1, len(written) + 1))
+        assert points[0]["kind"] == "create" and points[0]["lines"] > 0
+        assert all((p["kind"] == "empty") == (p["lines"] == 0) for p in points)
+        assert len(written) == feed_versions[table]

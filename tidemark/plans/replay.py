@@ -641,3 +641,26 @@ def silver_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("silver_rows").cast("bigint").alias("silver_rows"),
         lag.alias("lag_hours"),
     )
+
+
+def flow_versions_per_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per accepted flow and run from its first batch: lines landed, version written and load kind.
+
+    ``kind`` is create, append or replace for a run that wrote a feed version, ``kept``
+    for a batch a ``none`` flow does not load, and ``empty`` for a run without lines. A
+    regression series for the load history: versions rise by one per writing run.
+    """
+    h = load_history(spark, base_dir, accepted_records(spark, base_dir))
+    versions = load_versions(h)
+    first_run = versions.where(F.col("__seq") == 1).select(FLOW, F.col(RUN_KEY).alias("__first"))
+    grid = h.runs.join(h.flow_frame().join(first_run, FLOW), F.col(RUN_KEY) >= F.col("__first"))
+    g = grid.join(versions.select(FLOW, "run_id", "version", "__kind", "__lines"), [FLOW, "run_id"], "left")
+    kind = F.when(F.col("__lines").isNull(), F.lit("empty")).when(F.col("version").isNull(), F.lit("kept")).otherwise(F.col("__kind"))
+    return g.select(
+        "silver_table",
+        "raw_table",
+        "run_id",
+        F.coalesce(F.col("__lines"), F.lit(0)).cast("bigint").alias("lines"),
+        F.col("version").cast("bigint").alias("version"),
+        kind.alias("kind"),
+    )
