@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.texts import plain, text_of
@@ -144,10 +144,11 @@ def certified_cutoffs(
         .groupBy("stratum", "t.rule", "t.cutoff")
         .agg(F.count("*").alias("docs"), F.sum("t.rejected").alias("rejected"))
     )
-    total = counted.agg(F.count("*").alias("tests"))
+    # One row per stratum, rule and cutoff: few enough for a single window.
+    counted = counted.withColumn("tests", F.count("*").over(Window.partitionBy()))
     per_rule = allowed_share / len(cutoffs)
     tail = F.when(F.col("rejected") <= per_rule * F.col("docs"), binomial_tail(F.col("rejected"), F.col("docs"), per_rule))
-    passed = counted.crossJoin(F.broadcast(total)).where(tail <= error / F.col("tests"))
+    passed = counted.where(tail <= error / F.col("tests"))
     return passed.groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff"))
 
 
