@@ -7,6 +7,7 @@ folder, so a lost executor repeats only the current one.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,12 +37,12 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str)
     A character of which some bytes went is left out. ``n_chars`` follows the new text.
     """
     found = suffix_dedup.without_repeats(docs)
-    text = F.when(F.col("kept.spans") > 0, whole_characters("kept.bytes")).otherwise(F.col("text"))
+    decoded = F.pandas_udf(whole_characters, "string")(F.when(F.col("kept.spans") > 0, F.col("kept.bytes")))
+    text = F.when(F.col("kept.spans") > 0, decoded).otherwise(F.col("text"))
     return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
-@F.pandas_udf("string")
-def whole_characters(parts):
+def whole_characters(parts: pd.Series) -> pd.Series:
     return parts.map(lambda b: None if b is None else b.decode(errors="ignore"))
 
 
