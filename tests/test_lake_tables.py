@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
 import pytest
@@ -29,16 +30,12 @@ BATCH_B = [
     "5,C5,Books,1,15.00,2024-01-02,West,2024-01-02 09:00:00",
     "5,C5,Books,1,16.00,2024-01-02,West,2024-01-02 09:00:00",
 ]
-SILVER_SCHEMA = (
-    "cast(invoice_no as int)",
-    "customer_id",
-    "category",
-    "cast(quantity as double)",
-    "cast(price as decimal(15,2))",
-    "cast(invoice_date as date)",
-    "shopping_mall",
-    "cast(Effective_TimeStamp as timestamp )",
-)
+
+
+def _silver_schema(spark) -> tuple[str, ...]:
+    """The conversions of a registered flow over these columns."""
+    rows = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.001/flow_registry.parquet")
+    return tuple(rows.where("source_name = 'pos_larkspur'").first()["silver_schema"])
 
 
 def _batch(spark, lines):
@@ -46,10 +43,10 @@ def _batch(spark, lines):
     return spark.createDataFrame([tuple(line.split(",")) for line in lines], ", ".join(f"{n} string" for n in names))
 
 
-def _flow(mode: str) -> FlowSpec:
+def _flow(spark, mode: str) -> FlowSpec:
     return FlowSpec(
         "sales", "csv", "/landing/sales/", "none", "/lake/raw/raw/sales_raw", "raw", "sales_raw", "silver",
-        "sales", "/lake/silver/silver/sales", "1", "", ("invoice_no",), mode, "none", SILVER_SCHEMA,
+        "sales", "/lake/silver/silver/sales", "1", "", ("invoice_no",), mode, "none", _silver_schema(spark),
     )
 
 
@@ -70,7 +67,7 @@ EXPECTED = {
 
 @pytest.mark.parametrize("mode,semantics", list(EXPECTED))
 def test_two_batches(spark, tmp_path, mode, semantics):
-    flow = _flow(mode)
+    flow = _flow(spark, mode)
     bronze = BronzeTable(spark, str(tmp_path / "raw"), f"raw_{mode}_{semantics}.sales_raw")
     silver = SilverTable(spark, str(tmp_path / "silver"), f"silver_{mode}_{semantics}.sales")
     bronze.load(_batch(spark, BATCH_A), mode)
@@ -121,7 +118,7 @@ def test_empty_batch_and_mode_none_write_no_version(spark, tmp_path):
 
 
 def test_incremental_upsert_equals_rebuild(spark, tmp_path):
-    flow = _flow("DeltaLoad")
+    flow = _flow(spark, "DeltaLoad")
     bronze = BronzeTable(spark, str(tmp_path / "raw"), "raw_inc.sales_raw")
     inc = SilverTable(spark, str(tmp_path / "inc"), "silver_inc.sales")
     for lines in (BATCH_A, BATCH_B, BATCH_A[2:]):

@@ -26,6 +26,9 @@ _COLUMN_CAST = re.compile(
 # Any other plain cast, made non-failing as a whole.
 _PLAIN_CAST_WORD = re.compile(r"(?<![\w.])cast\s*\(", re.IGNORECASE)
 
+# The operand and the type of a cast, parted at its last "as".
+_LAST_AS = re.compile(r"(.*)\s(as)\s+(.*)", re.IGNORECASE | re.DOTALL)
+
 # Text forms accepted for dates and timestamps (SQL literals, so no backslashes).
 _DATE_SQL = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _TIMESTAMP_SQL = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?$"
@@ -56,6 +59,8 @@ class Conversion:
     safe_exprs: tuple[str, ...]
     checks: tuple[tuple[str, str], ...]
     inputs: tuple[frozenset, ...]
+    # Casts of longer expressions: a landed column, the expression and the type.
+    nested_checks: tuple[tuple[str, str, str], ...] = ()
 
     def output(self, name: str) -> str | None:
         """The never-failing expression producing output column ``name`` (case-insensitive)."""
@@ -64,6 +69,10 @@ class Conversion:
                 return e
         return None
 
+    def inputs_of(self, name: str) -> frozenset:
+        """Landed columns that output column ``name`` is computed from."""
+        return next((used for n, used in zip(self.names, self.inputs) if n.lower() == name.lower()), frozenset())
+
     def output_from(self, column: str) -> str | None:
         """The never-failing expression computed from landed ``column`` alone, under any alias."""
         for e, used in zip(self.safe_exprs, self.inputs):
@@ -81,6 +90,8 @@ class Conversion:
         for column, type_name in self.checks:
             flag = F.col(column).isNotNull() & F.expr(safe_cast_sql(column, type_name)).isNull()
             out.append((column, flag))
+        for column, inner, type_name in self.nested_checks:
+            out.append((column, F.expr(f"({inner}) IS NOT NULL AND try_cast(({inner}) AS {type_name}) IS NULL")))
         return out
 
     def row_fails(self) -> Column:
@@ -95,18 +106,41 @@ def referenced_columns(expr: str) -> frozenset:
     return frozenset(c for c in LANDED_COLUMNS if re.search(rf"(?<![\w.]){re.escape(c)}(?!\w)", body))
 
 
+def nested_casts(expr: str) -> list[tuple[str, str]]:
+    """Expression and type of every plain cast whose operand is more than a bare column."""
+    found = []
+    for start in _PLAIN_CAST_WORD.finditer(expr):
+        depth, end, quoted = 1, start.end(), False
+        while depth and end < len(expr):
+            quoted ^= expr[end] == "'"
+            depth += 0 if quoted else {"(": 1, ")": -1}.get(expr[end], 0)
+            end += 1
+        inner, _, type_name = _LAST_AS.match(expr[start.end() : end - 1]).groups()
+        if not re.fullmatch(r"\s*`?\w+`?\s*", inner):
+            found.append((inner, type_name))
+    return found
+
+
+def never_failing(expr: str) -> str:
+    """The expression with every plain cast made to give NULL instead of an error."""
+    return _PLAIN_CAST_WORD.sub("try_cast(", _COLUMN_CAST.sub(lambda m: safe_cast_sql(m[2], m[3]), expr))
+
+
 def compile_conversion(spark: SparkSession, exprs: list[str] | tuple[str, ...]) -> Conversion:
     """Analyse an expression list once (no job runs) and prepare its safe form."""
     exprs = tuple(exprs)
     empty = spark.range(0).select(*[F.lit(None).cast("string").alias(f.name) for f in LANDED_TEXT_SCHEMA.fields])
     names = tuple(empty.selectExpr(*exprs).columns)
-    safe = tuple(
-        _PLAIN_CAST_WORD.sub("try_cast(", _COLUMN_CAST.sub(lambda m: safe_cast_sql(m[2], m[3]), e)) for e in exprs
-    )
+    safe = tuple(map(never_failing, exprs))
     checks: list[tuple[str, str]] = []
     for e in exprs:
         for kind, column, type_name in _COLUMN_CAST.findall(e):
             if kind.lower() == "cast" and (column, type_name.lower()) not in checks:
                 checks.append((column, type_name.lower()))
     inputs = tuple(referenced_columns(e) for e in exprs)
-    return Conversion(exprs, names, safe, tuple(checks), inputs)
+    nested = tuple(
+        (min(referenced_columns(inner), default=LANDED_COLUMNS[0]), never_failing(inner), type_name)
+        for e in exprs
+        for inner, type_name in nested_casts(e)
+    )
+    return Conversion(exprs, names, safe, tuple(checks), inputs, nested)

@@ -91,12 +91,8 @@ def runs_missing_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _runs_by_flow(runs: DataFrame, expected: DataFrame) -> DataFrame:
-    """One row per run and expected flow, the expected tables expanded from a bounded list."""
-    from tidemark.plans.registry import MAX_FLOWS
-
-    tables = [r[0] for r in expected.limit(MAX_FLOWS + 1).collect()]
-    if len(tables) > MAX_FLOWS:
-        raise ValueError("registry exceeds the configured flow bound")
+    """One row per run and expected flow; the flows are configuration."""
+    tables = [r[0] for r in expected.collect()]
     if not tables:
         return runs.withColumn("silver_table", F.lit(None).cast("string")).where(F.lit(False))
     return runs.withColumn("silver_table", F.explode(F.array(*[F.lit(t) for t in tables])))

@@ -17,6 +17,7 @@ missing is completed by the next load.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,7 @@ from tidemark.functions.registry_rules import DELTA_LOAD, FULL_LOAD, LOAD_MODES
 from tidemark.sources.lake import CHANGES, LakeFS, quote_name, version_dir
 
 LOAD_VERSION = "_load_version"
+_PARTITION_DIR = re.compile(rf"^(?:{LOAD_VERSION}=(\d+)(?:-\d+)?|columns-\d+)$")
 
 
 @dataclass(frozen=True)
@@ -123,21 +125,26 @@ class BronzeTable:
         if base is None:
             return None
         last = versions[-1]
-        parts = [p for p in self._partitions(base) if int(p.rsplit("=", 1)[1]) <= last]
+        parts = [path for v, path in self._partitions(base) if v <= last]
         if not parts:
             return None
-        df = self.spark.read.option("basePath", self._snapshot_dir(base)).option("mergeSchema", "true").parquet(*parts)
-        return df.drop(LOAD_VERSION)
+        return self.spark.read.option("mergeSchema", "true").parquet(*parts)
 
     def _snapshot_dir(self, base: int) -> str:
         return f"{self.path}/snapshot-{base}"
 
-    def _partitions(self, base: int) -> list[str]:
+    def _partitions(self, base: int) -> list[tuple[int, str]]:
+        """Version and folder of every complete partition.
+
+        A write that crashed is done again in a folder ``<partition>-<attempt>``. A folder
+        ``columns-<n>`` has no rows, only columns that a batch without lines announced.
+        """
         root = self._snapshot_dir(base)
         parts = []
         for name in self.fs.list_dirs(root):
-            if name.startswith(LOAD_VERSION + "=") and self.fs.complete(f"{root}/{name}"):
-                parts.append(f"{root}/{name}")
+            found = _PARTITION_DIR.match(name)
+            if found and self.fs.complete(f"{root}/{name}"):
+                parts.append((int(found[1] or 0), f"{root}/{name}"))
         return sorted(parts)
 
     def current(self) -> DataFrame | None:
@@ -145,11 +152,10 @@ class BronzeTable:
         base = self.base_version()
         if base is None:
             return None
-        parts = self._partitions(base)
+        parts = [path for _, path in self._partitions(base)]
         if not parts:
             return None
-        df = self.spark.read.option("basePath", self._snapshot_dir(base)).option("mergeSchema", "true").parquet(*parts)
-        return df.drop(LOAD_VERSION)
+        return self.spark.read.option("mergeSchema", "true").parquet(*parts)
 
     def columns(self) -> list[str]:
         cur = self.current()
@@ -197,8 +203,10 @@ class BronzeTable:
         columns = evolve_columns(table_columns, batch.columns)
         empty = batch.isEmpty() if batch_rows is None else batch_rows == 0
         if empty:
-            if current is not None and len(columns) > len(table_columns):
-                self._register(self.base_version(), columns, types)
+            if current is not None and len(columns) > len(table_columns) and mode in (FULL_LOAD, DELTA_LOAD):
+                base = self.base_version()
+                align(batch, columns, types).limit(0).write.parquet(self.fs.unused(f"{self._snapshot_dir(base)}/columns"))
+                self._register(base, columns, types)
             return LoadResult(None, "skip", 0)
         if not versions:
             kind = "create"
@@ -227,7 +235,8 @@ class BronzeTable:
     def _write_partition(self, base: int, version: int, columns: list[str]) -> DataFrame:
         """Write bronze rows of ``version`` (its feed inserts) as a snapshot partition."""
         written = self.spark.read.parquet(version_dir(self.path, version)).where(F.col(CHANGE_TYPE) == INSERT).select(*columns)
-        written.write.parquet(f"{self._snapshot_dir(base)}/{LOAD_VERSION}={version}")
+        target = f"{self._snapshot_dir(base)}/{LOAD_VERSION}={version}"
+        written.write.parquet(self.fs.unused(target) if self.fs.exists(target) else target)
         return written
 
     def _repair(self) -> None:
@@ -236,14 +245,10 @@ class BronzeTable:
         base = self._base_of(versions)
         if base is None:
             return
+        done = {v for v, _ in self._partitions(base)}
         for v in versions:
-            if v < base:
-                continue
-            part = f"{self._snapshot_dir(base)}/{LOAD_VERSION}={v}"
-            if self.fs.complete(part):
+            if v < base or v in done:
                 continue
-            if self.fs.exists(part):
-                raise RuntimeError(f"incomplete bronze partition {part}; move it aside to let the load rebuild it")
             cols = [c for c in self.spark.read.parquet(version_dir(self.path, v)).columns if c not in CHANGE_COLUMNS]
             self._write_partition(base, v, cols)
 
@@ -256,19 +261,52 @@ class BronzeTable:
         )
 
     def _register(self, base: int | None, columns: list[str], types: dict[str, T.DataType]) -> None:
-        """(Re)create the external catalog table over the current snapshot folder."""
+        """Point the external catalog table at the current snapshot; the table never goes away."""
         if base is None:
             return
         schema_name = self.name.split(".")[0] if "." in self.name else None
         if schema_name:
             ensure_database(self.spark, schema_name)
-        cols = ", ".join(f"{quote_name(c)} {types.get(c, T.StringType()).simpleString()}" for c in columns)
-        self.spark.sql(f"DROP TABLE IF EXISTS {quote_name(self.name)}")
-        self.spark.sql(
-            f"CREATE TABLE {quote_name(self.name)} ({cols}, {LOAD_VERSION} INT) USING parquet "
-            f"PARTITIONED BY ({LOAD_VERSION}) LOCATION '{self._snapshot_dir(base)}'"
-        )
-        self.spark.sql(f"ALTER TABLE {quote_name(self.name)} RECOVER PARTITIONS")
+        schema = T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in columns])
+        moved = publish_table(self.spark, self.name, schema, self._snapshot_dir(base), LOAD_VERSION)
+        name = quote_name(self.name)
+        held = {int(r[0].split("=")[1]) for r in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        parts = {v: path for v, path in self._partitions(base) if v}
+        added = " ".join(f"PARTITION ({LOAD_VERSION}={v}) LOCATION '{path}'" for v, path in parts.items() if v not in held)
+        gone = ", ".join(f"PARTITION ({LOAD_VERSION}={v})" for v in held - parts.keys())
+        for v in held & parts.keys() if moved else ():
+            self.spark.sql(f"ALTER TABLE {name} PARTITION ({LOAD_VERSION}={v}) SET LOCATION '{parts[v]}'")
+        if added:
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {added}")
+        if gone:
+            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {gone}")
+
+
+def publish_table(spark: SparkSession, name: str, schema: T.StructType, location: str, partition: str | None = None) -> bool:
+    """Create an external Parquet table, or move the existing one to a new folder in place.
+
+    Returns whether an existing table now points to another folder than before.
+
+    Readers always find a table. One whose columns changed other than by new ones at the end
+    (a changed conversion, or a table of another kind) has to be created anew.
+    """
+    quoted = quote_name(name)
+    if spark.catalog.tableExists(name):
+        old = [(f.name, f.dataType) for f in spark.table(name).schema.fields if f.name != partition]
+        new = [(f.name, f.dataType) for f in schema.fields]
+        if new[: len(old)] == old:
+            if len(new) > len(old):
+                added = ", ".join(f"{quote_name(c)} {t.simpleString()}" for c, t in new[len(old) :])
+                spark.sql(f"ALTER TABLE {quoted} ADD COLUMNS ({added})")
+            held = spark.sql(f"DESCRIBE TABLE EXTENDED {quoted}").where("col_name = 'Location'").first()["data_type"]
+            spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(name)
+            return held.rstrip("/").rsplit(":", 1)[-1] != location.rstrip("/").rsplit(":", 1)[-1]
+        spark.sql(f"DROP TABLE {quoted}")
+    columns = ", ".join(f"{quote_name(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+    last = f", {partition} INT) USING parquet PARTITIONED BY ({partition}" if partition else ""
+    spark.sql(f"CREATE TABLE {quoted} ({columns}{last}{')' if partition else ') USING parquet'} LOCATION '{location}'")
+    return False
 
 
 def ensure_database(spark: SparkSession, name: str) -> None:

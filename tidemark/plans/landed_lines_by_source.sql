@@ -1,10 +1,6 @@
--- Lines of the files in every distinct registry source folder, in its declared format;
--- a path delivered more than once is one file in the folder (its latest delivery).
-WITH f AS (
-  SELECT * FROM source_files
-  QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY arrived_at DESC, file_id DESC) = 1),
-r AS (SELECT DISTINCT source_name, rtrim(source_path, '/') || '/' AS folder, source_extension FROM flow_registry)
+-- Lines of all files delivered to every distinct registry source folder, in its declared format.
+WITH r AS (SELECT DISTINCT source_name, rtrim(source_path, '/') || '/' AS folder, source_extension FROM flow_registry)
 SELECT r.source_name, f.file_path, l.invoice_no, l.customer_id, l.category, l.quantity, l.price, l.invoice_date,
        l.shopping_mall, l.payment_method, l.Effective_TimeStamp
-FROM r JOIN f ON starts_with(f.file_path, r.folder) AND f.file_format = r.source_extension
+FROM r JOIN source_files f ON starts_with(f.file_path, r.folder) AND f.file_format = r.source_extension
 JOIN landed_rows l ON l.file_id = f.file_id

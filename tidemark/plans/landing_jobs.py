@@ -21,7 +21,7 @@ from tidemark.functions.text import (
     text_timestamp,
     type_candidates,
 )
-from tidemark.sources.tables import read_table, spread
+from tidemark.sources.tables import read_table
 
 PERCENTILES = (50, 90, 99)
 
@@ -34,18 +34,13 @@ def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "landed_rows")
 
 
-def lines_with_files(spark: SparkSession, base_dir: str, *file_columns: str, parse_heavy: bool = False) -> DataFrame:
-    """Landed lines with the named columns of their file (``header`` also as ``__cols``).
-
-    ``parse_heavy`` marks jobs that parse every value of every line; their scan is spread
-    over all cores when it arrives in fewer splits.
-    """
+def lines_with_files(spark: SparkSession, base_dir: str, *file_columns: str) -> DataFrame:
+    """Landed lines with the named columns of their file (``header`` also as ``__cols``)."""
     files = _files(spark, base_dir)
     cols = [F.col(c) for c in file_columns]
     if "header" in file_columns:
         cols.append(F.split("header", ",").alias("__cols"))
-    lines = spread(_lines(spark, base_dir)) if parse_heavy else _lines(spark, base_dir)
-    return lines.join(files.select("file_id", *cols), "file_id")
+    return _lines(spark, base_dir).join(files.select("file_id", *cols), "file_id")
 
 
 def file_line_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -177,7 +172,9 @@ def manifest_row_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
 def header_only_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Files that hold a header but no data line."""
     files = _files(spark, base_dir)
-    return files.join(_lines(spark, base_dir).select("file_id"), "file_id", "left_anti").select(
+    # One row per file on the right side, so that a file with very many lines is no large key.
+    with_lines = _lines(spark, base_dir).select("file_id").distinct()
+    return files.join(with_lines, "file_id", "left_anti").select(
         "file_id", "run_id", "source_name", "file_path", "header"
     )
 
@@ -192,10 +189,20 @@ def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def schema_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Files whose header differs from the previous file of the same source."""
-    files = _files(spark, base_dir).select("file_id", "source_name", "arrived_at", F.split("header", ",").alias("__cols"))
-    w = Window.partitionBy("source_name").orderBy("arrived_at", "file_id")
-    prev = files.withColumn("__prev", F.lag("__cols").over(w)).where(F.col("__prev").isNotNull())
+    """Files whose header differs from the previous file of the same source.
+
+    Files are chained within a day, and a day's first file to the last one of the source's
+    previous day, so that a source with very many files is not one window partition.
+    """
+    files = _files(spark, base_dir).select(
+        "file_id", "source_name", "arrived_at", F.to_date("arrived_at").alias("__day"), F.split("header", ",").alias("__cols")
+    )
+    in_day = Window.partitionBy("source_name", "__day").orderBy("arrived_at", "file_id")
+    days = files.groupBy("source_name", "__day").agg(F.max_by("__cols", F.struct("arrived_at", "file_id")).alias("__last"))
+    of_source = Window.partitionBy("source_name").orderBy("__day")
+    days = days.select("source_name", "__day", F.lag("__last").over(of_source).alias("__before"))
+    prev = files.withColumn("__same_day", F.lag("__cols").over(in_day)).join(days, ["source_name", "__day"])
+    prev = prev.withColumn("__prev", F.coalesce("__same_day", "__before")).where(F.col("__prev").isNotNull())
     shared_now = F.filter("__cols", lambda x: F.array_contains(F.col("__prev"), x))
     shared_before = F.filter("__prev", lambda x: F.array_contains(F.col("__cols"), x))
     out = prev.select(
@@ -325,7 +332,7 @@ def header_columns(files: DataFrame, *group: str) -> DataFrame:
 
 def source_column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per source and header column: values, empties, distinct values and longest value."""
-    lw = lines_with_files(spark, base_dir, "source_name", "header", parse_heavy=True)
+    lw = lines_with_files(spark, base_dir, "source_name", "header")
     pairs = ", ".join(f"'{c}', `{c}`" for c in LANDED_COLUMNS)
     long = lw.select(
         "source_name", "__cols", F.expr(f"stack({len(LANDED_COLUMNS)}, {pairs}) as (column_name, value)")
@@ -381,7 +388,7 @@ def type_flags(lines: DataFrame, group: list[str]) -> DataFrame:
 
 def infer_column_types(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per source and header column: the narrowest type all its landed text fits."""
-    lw = lines_with_files(spark, base_dir, "source_name", "header", parse_heavy=True)
+    lw = lines_with_files(spark, base_dir, "source_name", "header")
     types = type_flags(lw, ["source_name"])
     cols = header_columns(_files(spark, base_dir), "source_name")
     out = cols.join(types, ["source_name", "column_name"], "left")
@@ -390,7 +397,7 @@ def infer_column_types(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def type_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per source column: runs whose batch infers another type than the previous batch."""
-    lw = lines_with_files(spark, base_dir, "source_name", "run_id", "header", parse_heavy=True)
+    lw = lines_with_files(spark, base_dir, "source_name", "run_id", "header")
     types = type_flags(lw, ["source_name", "run_id"])
     present = header_columns(_files(spark, base_dir), "source_name", "run_id")
     batches = lw.select("source_name", "run_id").distinct()
@@ -432,8 +439,11 @@ def data_quality_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sample_landed_rows(spark: SparkSession, base_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """An independent Bernoulli sample of landed lines, repeatable for a seed."""
-    lw = lines_with_files(spark, base_dir, "source_name")
-    return lw.sample(withReplacement=False, fraction=fraction, seed=seed).select(
+    """An independent Bernoulli sample of landed lines, repeatable for a seed.
+
+    Lines are drawn where they are read, so neither joins nor shuffle settings change the draw.
+    """
+    drawn = _lines(spark, base_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+    return drawn.join(_files(spark, base_dir).select("file_id", "source_name"), "file_id").select(
         "source_name", "file_id", "line_no", *LANDED_COLUMNS
     )

@@ -26,9 +26,6 @@ from tidemark.functions.registry_rules import (
 )
 from tidemark.sources.tables import read_table
 
-# Registries are configuration; a larger one is a mistake, not data to stream to the driver.
-MAX_FLOWS = 10_000
-
 REASONS = ("duplicate_target", "no_keys", "no_silver_schema", "run_flag_off", "unknown_mode")
 
 
@@ -157,17 +154,10 @@ class FlowSpec:
     def checkpointed(self) -> bool:
         return (self.checkpoint_path or UNSET).strip().lower() != UNSET
 
-    @property
-    def writes_after_first(self) -> bool:
-        return self.initial_load in (FULL_LOAD, DELTA_LOAD)
-
 
-def collect_flows(records: DataFrame, max_flows: int = MAX_FLOWS) -> list[FlowSpec]:
-    """Collect registry records (bounded configuration) in silver-table order."""
-    recs = with_names(records)
-    rows = recs.limit(max_flows + 1).collect()
-    if len(rows) > max_flows:
-        raise ValueError(f"registry holds more than the {max_flows} records allowed")
+def collect_flows(records: DataFrame) -> list[FlowSpec]:
+    """Collect registry records (configuration, one per flow) in silver-table order."""
+    rows = with_names(records).collect()
     rows.sort(key=lambda r: tuple("" if r[c] is None else r[c] for c in ("silver_table", "source_name", "raw_table")))
     return [
         FlowSpec(
@@ -180,12 +170,6 @@ def collect_flows(records: DataFrame, max_flows: int = MAX_FLOWS) -> list[FlowSp
     ]
 
 
-def accepted_flows(registry: DataFrame) -> DataFrame:
-    """Distinct records that a pipeline run loads (verdict ``succeeded``)."""
-    st = flow_status_reasons(registry)
-    return st.where(F.col("status") == "succeeded").select(*REGISTRY_FIELDS)
-
-
 def _text_or_unset(name: str):
     return F.coalesce(F.col(name), F.lit(UNSET)).alias(name)
 

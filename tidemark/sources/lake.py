@@ -58,6 +58,13 @@ class LakeFS:
             return []
         return [s.getPath().getName() for s in self._fs(path).listStatus(self._Path(path)) if s.isFile()]
 
+    def unused(self, path: str) -> str:
+        """The first of ``<path>-1``, ``<path>-2``, … that does not exist."""
+        attempt = 1
+        while self.exists(f"{path}-{attempt}"):
+            attempt += 1
+        return f"{path}-{attempt}"
+
     def new_snapshot_dir(self, table_path: str, version: int) -> str:
         """A snapshot folder name for ``version`` that does not exist yet."""
         attempt = 0

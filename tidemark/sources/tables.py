@@ -10,16 +10,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than cores round-robin over the default parallelism.
-
-    For inputs stored as one large row group, per-row parsing would otherwise run in one
-    task. Inputs with enough splits (any large table) are returned unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def table_scan(spark: SparkSession, name: str) -> DataFrame:
     """Open a catalog table by its (possibly two-part) name."""
     return spark.table(name)

@@ -49,22 +49,23 @@ def merge_batch(
     rows = batch.where(F.col(CHANGE_TYPE) != UPDATE_PRE)
     columns = rows.columns
     winners_path = _latest(fs, winners_dir)
+    # Distinct keys: a busy key must not be a large group on the right side of the joins.
+    touched = rows.select(*keys).distinct()
     if winners_path is not None:
         stored = spark.read.parquet(winners_path)
-        touched = rows.select(*keys).distinct()
         candidates = semi(stored, touched, keys, null_safe=True).select(*columns).unionByName(rows)
     else:
         stored = None
         candidates = rows
     new_winners = top_ranked(candidates, keys, single_winner_order(candidates, tie_columns), ties=False)
-    kept_winners = anti(stored, rows, keys, null_safe=True) if stored is not None else None
+    kept_winners = anti(stored, touched, keys, null_safe=True) if stored is not None else None
     winners = new_winners if kept_winners is None else kept_winners.select(*columns).unionByName(new_winners)
     winners_path = fs.new_snapshot_dir(winners_dir, batch_id)
     winners.write.parquet(winners_path)
     fresh = spark.read.parquet(winners_path)
-    changed = semi(fresh, rows, keys, null_safe=True)
+    changed = semi(fresh, touched, keys, null_safe=True)
     current = spark.read.parquet(_latest(fs, silver_dir))
-    silver = cast_to(anti(current, rows, keys, null_safe=True), target_types).unionByName(
+    silver = cast_to(anti(current, touched, keys, null_safe=True), target_types).unionByName(
         cast_to(changed.where(F.col(CHANGE_TYPE) != DELETE), target_types)
     )
     silver.write.parquet(fs.new_snapshot_dir(silver_dir, batch_id))
