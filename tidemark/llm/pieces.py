@@ -15,8 +15,8 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -29,7 +29,9 @@ MARK = "▁"
 # A marked word: word marks and the characters up to the next mark.
 MARKED_WORD = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
 # Distinct words, and pairs of pieces, whose answers a Python worker keeps at a time.
-MEMO_SIZE = 800_000
+MEMO_SIZE = 400_000
+# Characters of text encoded at a time.
+CHUNK_CHARS = 1_000_000
 
 
 def default_model_path() -> str:
@@ -61,7 +63,7 @@ class WordEncoder:
         self.reach: dict[str, int] = {}
         for piece in sorted(pieces, key=len):
             self.reach[piece[-2:]] = len(piece)
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.words: dict[str, bytes] = {}  # ids as 32-bit numbers, which take little room
         self.follows: dict[tuple[str, str], bool] = {}
 
     def merged(self, text: str) -> list[str]:
@@ -114,9 +116,9 @@ class WordEncoder:
                     ids.extend(self.byte_ids[b] for b in reversed(piece.encode()))
                 end -= len(piece)
             ids.reverse()
-            self.words[word] = tuple(ids)
+            self.words[word] = array("i", ids).tobytes()
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text; words not seen before are learnt together first."""
         cut = [MARKED_WORD.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
         distinct = set().union(*cut)
@@ -124,7 +126,7 @@ class WordEncoder:
             self.words.clear()
         self.learn(distinct - self.words.keys())
         known = self.words.__getitem__
-        return [list(chain.from_iterable(map(known, words))) for words in cut]
+        return [np.frombuffer(b"".join(map(known, words)), np.int32) for words in cut]
 
 
 def decode(ids: Iterable[int], piece_bytes: list[bytes]) -> str:
@@ -152,11 +154,9 @@ def encoded(documents: DataFrame, name: str, model_path: str | None = None, text
         for byte, i in enumerate(byte_ids):
             piece_bytes[i] = bytes([byte])
         for batch in batches:
-            ids, same = [], []
-            for texts in chunks(batch):
-                found = encoder.encode(texts)
-                same.extend(decode(i, piece_bytes) == t for i, t in zip(found, texts))
-                ids.extend(np.array(i, np.int32) for i in found)
-            yield pd.DataFrame({"ids": ids, "lossless": same})
+            for texts in chunks(batch, CHUNK_CHARS):
+                ids = encoder.encode(texts)
+                same = [decode(i.tolist(), piece_bytes) == t for i, t in zip(ids, texts)]
+                yield pd.DataFrame({"ids": ids, "lossless": same})
 
     return documents.withColumn(name, encode(F.col(text)))

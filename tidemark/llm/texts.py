@@ -21,13 +21,13 @@ SEPARATOR_BYTES = bytes(c for c in range(128) if not chr(c).isalnum())
 WORD_TABLE = bytes(32 if c in SEPARATOR_BYTES else c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
-def chunks(texts: pd.Series) -> Iterator[list[str]]:
+def chunks(texts: pd.Series, chars: int = CHUNK_CHARS) -> Iterator[list[str]]:
     """Consecutive texts (null: empty), cut so that a chunk holds one text or few characters."""
     part: list[str] = []
     size = 0
     for text in texts:
         text = text or ""
-        if part and size + len(text) > CHUNK_CHARS:
+        if part and size + len(text) > chars:
             yield part
             part, size = [], 0
         part.append(text)
