@@ -187,7 +187,9 @@ def test_suffix_index_against_counts(length):
                 assert flags[i] == (seen[data[i : i + length]] > 1)
 
 
-def test_repeated_passages(spark, documents, texts):
+@pytest.mark.parametrize("index_bytes", [900_000, 500])
+def test_repeated_passages(spark, documents, texts, monkeypatch, index_bytes):
+    monkeypatch.setattr(suffix_dedup, "INDEX_BYTES", index_bytes)
     rows = [(*r,) for r in documents.collect()] + [(None, texts[11], None, None, None), (None, "z" * 150 + texts[15][:300], None, None, None)]
     data = [(r[0], (r[1] or "").encode()) for r in rows]
     seen = Counter(b[i : i + 200] for _, b in data for i in range(len(b) - 199))

@@ -11,7 +11,7 @@ top down and drops a whole group once they exceed the limit.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations, repeat
+from itertools import chain, combinations, repeat
 
 import numpy as np
 import pandas as pd
@@ -154,7 +154,7 @@ def close_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [np.zeros(0, np.int64)] * 3
-        for batch in (*batches, None):
+        for batch in chain(batches, [None]):
             if batch is not None:
                 held = [np.concatenate([h, c.to_numpy()]) for h, c in zip(held, batch.columns)]
             mask, shared, codes = held

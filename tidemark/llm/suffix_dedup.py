@@ -7,6 +7,8 @@ are indexed together: their suffixes, ordered by ``length`` bytes, give a Burrow
 transform. Intervals of suffixes with a common prefix are extended backwards, breadth first,
 so that places where neighbouring suffixes part are found by increasing common length. The
 search stops at ``length``: suffixes that have not parted by then start a repeated string.
+A hash that stands in more distinct text than one index holds is split further: its strings of
+``length`` bytes are spread over the cluster by their own hashes and counted.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.storage import stored
@@ -27,7 +29,7 @@ from tidemark.llm.texts import plain, text_of
 RUN_BYTES = 32
 # Bytes of text cut at a time, and window starts of a long text that are handled together.
 CHUNK_BYTES = 1_000_000
-# Bytes of segments indexed together; positions then fit into 20 bits.
+# Bytes of segments indexed together; positions then mostly fit into 20 bits.
 INDEX_BYTES = 900_000
 POSITION_BITS = 20
 # No UTF-8 text contains this byte; it stands between indexed segments.
@@ -185,7 +187,7 @@ def find_repeats(documents: DataFrame, length: int) -> DataFrame:
                 )
 
     found = documents.mapInArrow(
-        cut_texts, "doc_id long, mark int, start long, windows long, anchor long, digest long, again boolean"
+        cut_texts, "doc_id long, mark long, start long, windows long, anchor long, digest long, again boolean"
     )
     shared = found.groupBy("anchor").agg(
         F.count("*").alias("n"), F.min("digest").alias("a"), F.max("digest").alias("b"), F.max("again").alias("inside")
@@ -203,22 +205,27 @@ def find_repeats(documents: DataFrame, length: int) -> DataFrame:
 
 
 def indexed_repeats(documents: DataFrame, mixed: DataFrame, length: int) -> DataFrame:
-    """Window ranges ``(anchor, digest, low, high)`` that are repeated, per distinct segment."""
+    """Window ranges ``(anchor, digest, low, high)`` that are repeated, per distinct segment.
+
+    Anchors with more than ``INDEX_BYTES`` of distinct segments are counted, not indexed.
+    """
     distinct = mixed.groupBy("anchor", "digest").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "mark", "start", "windows")).alias("at")
     )
-    wanted = distinct.groupBy("at.doc_id", "at.mark").agg(
-        F.collect_list(F.struct("anchor", "digest", "copies", "at.start", "at.windows")).alias("wanted")
+    sizes = distinct.groupBy("anchor").agg((F.sum(F.col("at.windows") + length) > INDEX_BYTES).alias("crowded"))
+    wanted = distinct.join(sizes, "anchor").groupBy("at.doc_id", "at.mark").agg(
+        F.collect_list(F.struct("anchor", "digest", "copies", "crowded", "at.start", "at.windows")).alias("wanted")
     )
     body = F.col("text").cast("binary")
     pieces = F.transform(
         "wanted",
         lambda s: F.struct(
-            s["anchor"].alias("anchor"), s["digest"].alias("digest"), s["copies"].alias("copies"),
+            s["anchor"].alias("anchor"), s["digest"].alias("digest"), s["copies"].alias("copies"), s["crowded"].alias("crowded"),
             F.substring(F.col("body"), (s["start"] + 1).cast("int"), (s["windows"] + length - 1).cast("int")).alias("bytes"),
         ),
     )
     texts = same_document(documents, wanted, "inner").withColumn("body", body).select(F.explode(pieces).alias("s")).select("s.*")
+    texts = stored(texts, "mixed-segments")
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for anchor, digest, copies, pieces in whole_anchors(batches):
@@ -234,8 +241,34 @@ def indexed_repeats(documents: DataFrame, mixed: DataFrame, length: int) -> Data
                 own, low, high = np.array(out, np.int64).T
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, (anchor[own], digest[own], low, high))), names=["anchor", "digest", "low", "high"])
 
-    placed = texts.repartition("anchor").sortWithinPartitions("anchor")
-    return placed.mapInArrow(index, "anchor long, digest long, low long, high long")
+    placed = texts.where("not crowded").drop("crowded").repartition("anchor").sortWithinPartitions("anchor")
+    indexed = placed.mapInArrow(index, "anchor long, digest long, low long, high long")
+    return indexed.union(counted_repeats(texts.where("crowded").drop("crowded"), length))
+
+
+def counted_repeats(texts: DataFrame, length: int) -> DataFrame:
+    """Like ``indexed_repeats``, by counting the hash of every window of the given segments.
+
+    Counts are combined before the shuffle, and the join can be split, so neither a common
+    anchor nor a common window is work for a single task.
+    """
+
+    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for anchor, digest, copies, piece in zip(*(column.to_pylist() for column in batch.columns)):
+                view, n = memoryview(piece), len(piece) - length + 1
+                hashes = np.fromiter((xxhash.xxh3_64_intdigest(view[i : i + length]) for i in range(n)), np.uint64, n)
+                columns = [np.full(n, anchor), np.full(n, digest), np.full(n, copies), np.arange(n), hashes.view(np.int64)]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["anchor", "digest", "copies", "place", "window"])
+
+    windows = texts.mapInArrow(hash_windows, "anchor long, digest long, copies long, place long, window long")
+    repeated = windows.groupBy("anchor", "window").agg(F.sum("copies").alias("n")).where("n > 1")
+    found = windows.join(repeated, ["anchor", "window"], "left_semi")
+    # Neighbouring places differ from their row numbers by the same amount.
+    in_order = F.row_number().over(Window.partitionBy("anchor", "digest").orderBy("place"))
+    return found.withColumn("run", F.col("place") - in_order).groupBy("anchor", "digest", "run").agg(
+        F.min("place").alias("low"), F.max("place").alias("high")
+    ).drop("run")
 
 
 def whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]]:
@@ -290,7 +323,7 @@ def without_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
     the input. A null text is empty. The result has all columns of the input, whose names must
     not include ``mark``, ``spans`` or ``kept``.
     """
-    texts = documents.withColumn("mark", F.hash(text_of()))
+    texts = documents.withColumn("mark", F.xxhash64(text_of()))
     narrow = texts.select("doc_id", "mark", text_of().alias("text"))
     spans = find_repeats(narrow, length)
     cut_out = F.pandas_udf(remaining, "bytes binary, spans long")
