@@ -192,7 +192,8 @@ def find_repeats(documents: DataFrame, length: int) -> DataFrame:
     shared = found.groupBy("anchor").agg(
         F.count("*").alias("n"), F.min("digest").alias("a"), F.max("digest").alias("b"), F.max("again").alias("inside")
     )
-    shared = shared.where("n > 1 or inside").select("anchor", F.expr("a != b or inside").alias("mixed"))
+    # Written first: Spark splits the join's largest partitions only if both sides are plain shuffles.
+    shared = stored(shared.where("n > 1 or inside").select("anchor", F.expr("a != b or inside").alias("mixed")), "shared")
     found = stored(found.drop("again").join(shared, "anchor"), "segments")
 
     whole = found.where("not mixed").select("doc_id", "mark", F.col("start").alias("begin"), (F.col("start") + F.col("windows") + length - 1).alias("end"))
@@ -263,7 +264,7 @@ def counted_repeats(texts: DataFrame, length: int) -> DataFrame:
 
     windows = texts.mapInArrow(hash_windows, "anchor long, digest long, copies long, place long, window long")
     repeated = windows.groupBy("anchor", "window").agg(F.sum("copies").alias("n")).where("n > 1")
-    found = windows.join(repeated, ["anchor", "window"], "left_semi")
+    found = windows.join(stored(repeated.select("anchor", "window"), "repeated"), ["anchor", "window"], "left_semi")
     # Neighbouring places differ from their row numbers by the same amount.
     in_order = F.row_number().over(Window.partitionBy("anchor", "digest").orderBy("place"))
     return found.withColumn("run", F.col("place") - in_order).groupBy("anchor", "digest", "run").agg(
