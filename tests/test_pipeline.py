@@ -64,6 +64,7 @@ def test_failures_are_isolated_and_audited(spark, tmp_path):
     assert good["status"] == "succeeded" and good["error"] is None and good["job_start_time"] == "None"
     assert good["job_trigger_time"] == "2024-01-02 03:04:05.000000"
     assert good["Start_timestamp"] <= good["End_timestamp"]
+    assert good["quarantined_rows"] == 0 and records["broken_invoices"]["quarantined_rows"] is None
     assert spark.table("silver.good_invoices").count() == 2
 
 

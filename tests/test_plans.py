@@ -21,8 +21,10 @@ def test_version_filter_is_pushed_to_the_scan(spark, sf_small):
 
 
 def test_no_python_in_merges(spark, sf_small):
-    for job in (feed_jobs.silver_merge_upsert, feed_jobs.silver_merge_strict, feed_jobs.merge_pending_versions_upsert):
-        plan = _plan(job(spark, sf_small))
+    silver, feed = (spark.read.parquet(f"{sf_small}/{t}.parquet") for t in ("silver_current", "bronze_feed"))
+    merges = (feed_jobs.merged_upsert, feed_jobs.merged_strict, lambda s, f: feed_jobs.merge_pending_versions(s, f, 60))
+    for merge in merges:
+        plan = _plan(merge(silver, feed))
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
 
 
@@ -44,3 +46,18 @@ def test_bronze_changes_read_only_requested_versions(spark, tmp_path):
     files = {f.split("_commit_version=")[1].split("/")[0] for f in df.inputFiles()}
     assert files == {"2", "3"}
     assert sorted(r["invoice_no"] for r in df.collect()) == ["1", "2"]
+
+
+def test_silver_load_stores_a_registered_snapshot(spark, sf_small):
+    rows = feed_jobs.silver_initial_load_upsert(spark, sf_small)
+    last = spark.read.parquet(f"{sf_small}/bronze_feed.parquet").agg({"_commit_version": "max"}).first()[0]
+    assert all(f"/snapshot-{last}-" in f for f in rows.inputFiles())
+    assert spark.table("silver.invoices_first_upsert").count() == rows.count()
+
+
+def test_change_feed_is_stored_by_version(spark, sf_small):
+    from tidemark.plans import replay
+
+    feed = replay.build_change_feed(spark, sf_small)
+    folders = {f.split("_commit_version=")[1].split("/")[0] for f in feed.inputFiles()}
+    assert folders == {str(r[0]) for r in feed.select("_commit_version").distinct().collect()}

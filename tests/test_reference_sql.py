@@ -73,9 +73,8 @@ def test_matches_reference_sql(spark, request, folder, job, sql):
 def test_strict_merge_matches_sql_or_fails_on_conflicts(spark, sf_small, sf_odd):
     for base in (sf_small, sf_odd):
         conflicts = feed_jobs.strict_merge_conflicts(spark, base).count()
-        merged = feed_jobs.silver_merge_strict(spark, base)
         if conflicts:
             with pytest.raises(Exception, match="MergeConflictError"):
-                merged.collect()
+                feed_jobs.silver_merge_strict(spark, base)
         else:
-            assert_same(merged, base, sql_text("strict_merged_silver"))
+            assert_same(feed_jobs.silver_merge_strict(spark, base), base, sql_text("strict_merged_silver"))

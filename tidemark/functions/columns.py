@@ -106,4 +106,5 @@ AUDIT_COLUMNS = JOB_COLUMNS + AUDIT_FLOW_COLUMNS
 AUDIT_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in AUDIT_COLUMNS]
     + [T.StructField("status", T.StringType()), T.StructField("error", T.StringType())]
+    + [T.StructField("quarantined_rows", T.LongType())]
 )

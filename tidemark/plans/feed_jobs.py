@@ -27,6 +27,8 @@ from tidemark.operators.history import scd2_history
 from tidemark.operators.keys import join_on_keys
 from tidemark.operators.ranking import latest_by_custom_order, latest_per_key_single, latest_per_key_with_ties
 from tidemark.operators.state import feed_since, feed_through, state_diff, upsert_state
+from tidemark.plans.silver import SilverTable
+from tidemark.session import fresh_dir
 from tidemark.sources.tables import read_table
 
 FEED_KEYS = ("invoice_no",)
@@ -113,30 +115,62 @@ def rank_ties_report(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- silver loads ----------------------------------------------------------------------
 
 
+def published(spark: SparkSession, rows: DataFrame, feed: DataFrame, name: str) -> DataFrame:
+    """Write a silver snapshot that includes the whole feed, register it and read it back.
+
+    The snapshot carries the last feed version. It counts only once it is complete, so a
+    load that fails leaves earlier snapshots as they are.
+    """
+    version = feed.agg(F.max(COMMIT_VERSION)).first()[0] or 0
+    table = SilverTable(spark, f"{fresh_dir(spark, 'silver')}/{name}", f"silver.{name}")
+    table.publish(rows, version)
+    return table.current()
+
+
+def merged_strict(target: DataFrame, feed: DataFrame) -> DataFrame:
+    """The target after a three-clause merge of the feed's top-ranked changes."""
+    return M.strict_merge(target, top_changes(feed), FEED_KEYS, CURATED_TYPES)
+
+
+def merged_upsert(target: DataFrame, feed: DataFrame) -> DataFrame:
+    """The target after the newest change of every key replaced, added or removed its row."""
+    return M.upsert_merge(target, winners(feed), FEED_KEYS, CURATED_TYPES)
+
+
+def newest_state(feed: DataFrame) -> DataFrame:
+    """The newest live change per key; deleted keys absent."""
+    return upsert_state(feed, FEED_KEYS, TIE_COLUMNS, CURATED_TYPES)
+
+
 def silver_initial_load_strict(spark: SparkSession, base_dir: str) -> DataFrame:
     """First silver load with tie-keeping rules: every top-ranked change, whatever its type."""
-    return M.cast_to(top_changes(_feed(spark, base_dir)), CURATED_TYPES)
+    feed = _feed(spark, base_dir)
+    return published(spark, M.cast_to(top_changes(feed), CURATED_TYPES), feed, "invoices_first_strict")
 
 
 def silver_initial_load_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Silver from scratch: the newest live change per key; deleted keys absent."""
-    return upsert_state(_feed(spark, base_dir), FEED_KEYS, TIE_COLUMNS, CURATED_TYPES)
+    feed = _feed(spark, base_dir)
+    return published(spark, newest_state(feed), feed, "invoices_first_upsert")
 
 
 def silver_full_refresh_strict(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild after a full load with tie-keeping rules: the top-ranked inserts per key."""
-    top = top_changes(_feed(spark, base_dir))
-    return M.cast_to(top.where(F.col(CHANGE_TYPE) == INSERT), CURATED_TYPES)
+    feed = _feed(spark, base_dir)
+    inserts = top_changes(feed).where(F.col(CHANGE_TYPE) == INSERT)
+    return published(spark, M.cast_to(inserts, CURATED_TYPES), feed, "invoices_refreshed")
 
 
 def silver_merge_strict(spark: SparkSession, base_dir: str) -> DataFrame:
     """Incremental load with the three-clause merge of top-ranked changes."""
-    return M.strict_merge(_silver(spark, base_dir), top_changes(_feed(spark, base_dir)), FEED_KEYS, CURATED_TYPES)
+    feed = _feed(spark, base_dir)
+    return published(spark, merged_strict(_silver(spark, base_dir), feed), feed, "invoices_merged_strict")
 
 
 def silver_merge_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Incremental load with upsert semantics over the whole feed."""
-    return M.upsert_merge(_silver(spark, base_dir), winners(_feed(spark, base_dir)), FEED_KEYS, CURATED_TYPES)
+    feed = _feed(spark, base_dir)
+    return published(spark, merged_upsert(_silver(spark, base_dir), feed), feed, "invoices_merged_upsert")
 
 
 # --- merge clauses -------------------------------------------------------------------
@@ -186,7 +220,9 @@ def merge_pending_versions(
 
 def merge_pending_versions_upsert(spark: SparkSession, base_dir: str, last_applied_version: int = 60) -> DataFrame:
     """Upsert only the keys touched after the last applied version."""
-    return merge_pending_versions(_silver(spark, base_dir), _feed(spark, base_dir), last_applied_version)
+    feed = _feed(spark, base_dir)
+    merged = merge_pending_versions(_silver(spark, base_dir), feed, last_applied_version)
+    return published(spark, merged, feed, "invoices_merged_pending")
 
 
 def late_rows_losing(spark: SparkSession, base_dir: str, last_applied_version: int = 60) -> DataFrame:
@@ -261,7 +297,7 @@ def silver_duplicate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def bronze_silver_key_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Compare the expected upsert state of the feed with the current silver table per key."""
-    expected = silver_initial_load_upsert(spark, base_dir)
+    expected = newest_state(_feed(spark, base_dir))
     current = M.cast_to(_silver(spark, base_dir), CURATED_TYPES)
     value_columns = list(CURATED_TYPES)
     cur = current.groupBy("invoice_no").agg(

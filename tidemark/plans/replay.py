@@ -32,6 +32,7 @@ from tidemark.plans.registry import (
     flow_status_reasons,
     registry_from_table,
 )
+from tidemark.session import fresh_dir
 from tidemark.sources.tables import read_table
 
 RUN_KEY = "__run_key"
@@ -106,12 +107,9 @@ def flow_files(h: History) -> DataFrame:
 def flow_lines(h: History) -> DataFrame:
     """Landed lines of each flow's files, with run order and the flow's identity.
 
-    Lines join their (smaller) file table first, then the run table, then the flows, so
-    each join builds on its small side.
+    Files, runs and flows are joined first, so that the lines are joined only once.
     """
-    files = h.files.select("file_id", "run_id", "source_name", "arrived_at")
-    flows = h.flow_frame().select(FLOW, "source_name", "raw_table", "silver_table", "initial_load")
-    return h.lines.join(files, "file_id").join(h.runs, "run_id").join(flows, "source_name")
+    return h.lines.join(flow_files(h).drop("header"), "file_id")
 
 
 def load_versions(h: History) -> DataFrame:
@@ -121,7 +119,10 @@ def load_versions(h: History) -> DataFrame:
     set for batches that write (creation, replace or append) and ``__last_version`` is
     the flow's final version.
     """
-    batches = flow_lines(h).groupBy(FLOW, "run_id", RUN_KEY, "initial_load").agg(F.count(F.lit(1)).alias("__lines"))
+    per_file = h.lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("__lines"))
+    batches = flow_files(h).join(per_file, "file_id").groupBy(FLOW, "run_id", RUN_KEY, "initial_load").agg(
+        F.sum("__lines").alias("__lines")
+    )
     by_flow = Window.partitionBy(FLOW).orderBy(RUN_KEY)
     seq = F.row_number().over(by_flow)
     v = batches.withColumn("__seq", seq)
@@ -142,7 +143,7 @@ def versioned_lines(h: History) -> DataFrame:
     versions = load_versions(h).where(F.col("version").isNotNull()).select(
         FLOW, "run_id", "version", "__seq", "__kind", "__last_version"
     )
-    return flow_lines(h).join(versions, [FLOW, "run_id"])
+    return h.lines.join(flow_files(h).drop("header").join(versions, [FLOW, "run_id"]), "file_id")
 
 
 def final_bronze_lines(h: History) -> DataFrame:
@@ -176,6 +177,17 @@ def change_feed_lines(h: History) -> DataFrame:
     return out.select(*cols, F.col("__c.t").alias("_change_type"), F.col("__c.v").cast("bigint").alias("_commit_version"))
 
 
+def stored_change_feed(h: History) -> DataFrame:
+    """The change feed, written once with a folder per flow and version, and read back.
+
+    One write commits all versions. Large versions are split over several tasks.
+    """
+    feed = change_feed_lines(h).select(FLOW, "raw_table", *LANDED_COLUMNS, "_change_type", "_commit_version")
+    path = fresh_dir(h.spark, "change-feed")
+    feed.hint("rebalance", FLOW, "_commit_version").write.partitionBy(FLOW, "_commit_version").parquet(path)
+    return h.spark.read.schema(feed.schema).parquet(path)
+
+
 # --- bronze queries ----------------------------------------------------------------------------
 
 
@@ -213,7 +225,7 @@ def bronze_tables_after_runs(spark: SparkSession, base_dir: str) -> DataFrame:
 def build_change_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each accepted flow's bronze change feed: versioned inserts and replace deletes."""
     h = load_history(spark, base_dir, accepted_records(spark, base_dir))
-    return change_feed_lines(h).select("raw_table", "_commit_version", "_change_type", *LANDED_COLUMNS)
+    return stored_change_feed(h).select("raw_table", "_commit_version", "_change_type", *LANDED_COLUMNS)
 
 
 def feed_bronze_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
