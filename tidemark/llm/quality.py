@@ -14,6 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.storage import stored
 from tidemark.llm.texts import plain, text_of
 
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -159,10 +160,10 @@ def judged(documents: DataFrame, labels: DataFrame, stratum: str = "lang", **lim
     decide on the rest. ``labels`` has doc_id and quality (1: good); nulls are no label, and a
     document with several labels is good if one says so. Rows without a stratum form their own.
     """
-    counted = text_statistics(documents, stratum)
+    # Texts are measured once and never shuffled; the cutoffs and the verdicts both read the counts.
+    counted = stored(text_statistics(documents, stratum), "text-statistics")
     good = plain(labels, "doc_id", "quality").where("quality = 1").select("doc_id").distinct()
-    # The labelled texts alone are measured for the cutoffs, before the other texts.
-    labelled = text_statistics(plain(documents, "doc_id", "text", stratum).join(good, "doc_id", "left_semi"), stratum)
+    labelled = counted.join(good, "doc_id", "left_semi")
     rules = certified_cutoffs(labelled, stratum, **limits).groupBy("stratum").agg(
         F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")
     )
