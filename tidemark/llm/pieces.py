@@ -1,8 +1,9 @@
 """Encode and decode text with the pieces of a public SentencePiece vocabulary.
 
-Text is cut into marked words (a run of word marks ``▁`` and what follows it). The distinct
-words of a chunk are sorted and walked like a trie, depth first: a prefix that two words
-share keeps its forward states, so each new character is scored once per distinct prefix.
+Text is cut into marked words (a run of word marks ``▁`` and what follows it), and these where
+letters meet characters that no piece joins with letters. The distinct words of a chunk are
+sorted and walked like a trie, depth first: a prefix that two words share keeps its forward
+states, so each new character is scored once per distinct prefix.
 
 The vocabulary file is a merge (BPE) vocabulary, whose encoding is not the path of largest
 score sum. The forward state of a prefix is therefore its last piece, which is unique: a
@@ -16,6 +17,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -26,8 +28,6 @@ from pyspark.sql import functions as F
 from tidemark.llm.texts import chunks
 
 MARK = "▁"
-# A marked word: word marks and the characters up to the next mark.
-MARKED_WORD = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
 # Distinct words, and pairs of pieces, whose answers a Python worker keeps at a time.
 MEMO_SIZE = 400_000
 # Characters of text encoded at a time.
@@ -54,11 +54,35 @@ def read_vocabulary(model_path: str) -> tuple[dict[str, int], dict[str, float],
     return pieces, scores, byte_ids
 
 
+def joined_characters(pieces: Iterable[str]) -> set[str]:
+    """The largest set of characters that pieces join with each other and with no others.
+
+    These are letters in practice. No piece reaches across the edge of the set, so text may be
+    cut there without a change to its pieces.
+    """
+    beside: dict[str, set[str]] = defaultdict(set)
+    for piece in pieces:
+        body = piece.lstrip(MARK)
+        for a, b in zip(body, body[1:]):
+            beside[a].add(b)
+            beside[b].add(a)
+    largest: set[str] = set()
+    while beside:
+        found, new = set(), {next(iter(beside))}
+        while new:
+            found |= new
+            new = set().union(*(beside.pop(c) for c in new)) - found
+        largest = max(largest, found, key=len)
+    return largest
+
+
 class WordEncoder:
     """Ids of marked words; forward states are shared by words with a common prefix."""
 
     def __init__(self, pieces: dict[str, int], scores: dict[str, float], byte_ids: list[int]):
         self.pieces, self.scores, self.byte_ids = pieces, scores, byte_ids
+        joined = re.escape("".join(sorted(joined_characters(pieces))))
+        self.word = re.compile(f"{MARK}*(?:[{joined}]+|[^{joined}{MARK}]+)|{MARK}+")
         # Length of the longest piece that ends with the given (at most two) characters.
         self.reach: dict[str, int] = {}
         for piece in sorted(pieces, key=len):
@@ -120,7 +144,7 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text; words not seen before are learnt together first."""
-        cut = [MARKED_WORD.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
+        cut = [self.word.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
         distinct = set().union(*cut)
         if len(self.words) + len(distinct) > MEMO_SIZE:
             self.words.clear()
