@@ -130,6 +130,21 @@ def test_incremental_upsert_equals_rebuild(spark, tmp_path):
     assert not set(CHANGE_COLUMNS) & set(inc.current().columns)
 
 
+def test_second_upsert_load_reads_new_versions_only(spark, tmp_path, monkeypatch):
+    flow = _flow(spark, "DeltaLoad")
+    bronze = BronzeTable(spark, str(tmp_path / "raw"), "raw_new_only.sales_raw")
+    silver = SilverTable(spark, str(tmp_path / "silver"), "silver_new_only.sales")
+    read, changes = [], bronze.changes
+    monkeypatch.setattr(bronze, "changes", lambda since=1: read.append(since) or changes(since))
+    for lines in (BATCH_A, BATCH_B):
+        bronze.load(_batch(spark, lines), "DeltaLoad")
+        first = bronze.versions()[-1]
+        read.clear()
+        load_silver(spark, flow, bronze, silver, UPSERT)
+        assert read == [first]
+    assert _prices(silver) == EXPECTED["DeltaLoad", UPSERT][2]
+
+
 def test_replayed_stream_batch_is_not_loaded_twice_and_crashed_folders_stay(spark, tmp_path):
     bronze = BronzeTable(spark, str(tmp_path / "raw"), "raw_replay.sales_raw")
     first = bronze.load(_batch(spark, BATCH_A), "DeltaLoad", batch_id=0)
