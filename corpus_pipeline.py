@@ -23,12 +23,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest doc_id.
+    """One row of each group of near copies: the smallest doc_id, or any row if none has one.
 
-    Documents without a doc_id stay, since nothing tells them apart.
+    Rows are told apart by a number of their own, since a doc_id may be missing or repeated.
     """
-    copies = simhash.near_duplicate_groups(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
+    numbered = stored(docs.select(whole.alias("doc"), F.monotonically_increasing_id().alias("row")), "rows")
+    # The smallest of these keys in a group is the row that stays.
+    key = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "row")
+    groups = simhash.near_duplicate_groups(numbered.select(key.alias("doc_id"), "doc.text"))
+    kept = groups.where("doc_id.row = component_id.row").select("doc_id.row")
+    return numbered.join(kept, "row", "left_semi").select("doc.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
