@@ -67,12 +67,26 @@ def test_license_phrases(documents, texts):
         assert set(labels) <= set(row.labels.split(",")) | {""} and 0 <= row.score <= 1
 
 
-def test_license_templates_equal_all_pairs(documents, texts):
-    sets = {label: set(t.split()) for label, t in licenses.NOTICES.items()}
-    for row in licenses.scan(documents, phrases={"no such phrase": "none"}).collect():
-        words = alnum_words(texts[row.doc_id])
-        blocks = [set(words[i : i + 40]) for i in range(0, max(len(words), 1), 20)]
-        expected = {k for k, t in sets.items() if any(len(t & b) >= 0.95 * len(t) for b in blocks)}
+def test_license_templates_equal_all_pairs(spark, texts):
+    rng, filler = random.Random(4), lambda n: " ".join(["zz"] * n)
+    # Made up: notices with words left out or put in between, at any place of a text.
+    changed = []
+    for template in licenses.TEMPLATES:
+        for gone, added in ((0, 0), (1, 0), (2, 1), (0, 30)):
+            words = template.text.split()
+            for _ in range(gone):
+                words.pop(rng.randrange(len(words)))
+            words.insert(len(words) // 2, filler(added))
+            changed.append(f"{filler(rng.randint(0, 45))} {' '.join(words)} {filler(9)}")
+    rows = dict(enumerate([*texts.values(), *changed]))
+    frame = spark.createDataFrame(list(rows.items()), "doc_id long, text string")
+    for row in licenses.scan(frame, phrases={"no such phrase": "none"}).collect():
+        words, expected = alnum_words(rows[row.doc_id]), set()
+        for t in licenses.TEMPLATES:
+            own, needed, barred = set(t.text.split()), set(t.needed.split()), set(t.barred.split())
+            blocks = (set(words[i : i + t.block_words]) for i in range(len(words)))
+            if any(len(own & b) >= 0.95 * len(own) and needed <= b and not barred & b for b in blocks):
+                expected.add(t.label)
         assert set(filter(None, row.labels.split(","))) == expected
 
 

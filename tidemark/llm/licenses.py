@@ -1,7 +1,8 @@
 """License notices in documents, by exact set similarity with notice templates.
 
-Text blocks are windows of words. A block matches a template if it contains at least a given
-share of the template's distinct words. Words are ordered by how many documents hold them,
+Text blocks are windows of words, as long as a template asks for, and start at every word that
+the template has. A block matches a template if it contains at least a given share of its
+distinct words, among them all that tell the license from others. Words are ordered by how many documents hold them,
 rarest first. Two sets that share enough words then also share one of their first few, so
 comparing these prefixes, the set sizes and the positions of the shared word leaves few
 blocks to compare in full, and misses none.
@@ -10,7 +11,8 @@ blocks to compare in full, and misses none.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +46,19 @@ NOTICES = {
 }
 
 
+class Template(NamedTuple):
+    """Words of a notice; ``needed`` ones must all be in a block, ``barred`` ones must not."""
+
+    label: str
+    text: str
+    block_words: int
+    needed: str = ""
+    barred: str = ""
+
+
+TEMPLATES = [Template(label, text, 40) for label, text in NOTICES.items()]
+
+
 def license_words(text: Column) -> Column:
     """Words with A-Z lower-cased: ASCII letters and digits, and any non-ASCII characters."""
     return F.regexp_extract_all(F.translate(text, UPPER, LOWER), F.lit(WORD), F.lit(0))
@@ -81,21 +96,17 @@ def containment(block: Column, template: list[str], threshold: float) -> Column:
 def scan(
     documents: DataFrame,
     phrases: Mapping[str, str] = PHRASES,
-    notices: Mapping[str, str] = NOTICES,
+    templates: Sequence[Template] = TEMPLATES,
     threshold: float = 0.95,
-    block_words: int = 40,
 ) -> DataFrame:
     """Licenses named in each document; one row per row of ``documents``.
 
     ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` come from the exact phrases.
-    ``labels`` adds the templates whose words a block of ``block_words`` words contains;
-    blocks overlap by half, so that no notice of up to half a block is cut. ``score`` is the
-    largest share of a template found, and 1 where a phrase stands. A null text is empty.
+    ``labels`` adds the templates that a block anywhere in the document matches. ``score`` is
+    the largest share of a template found, and 1 where a phrase stands. A null text is empty.
     """
     words = plain(documents, "doc_id", "text").select("doc_id", license_words(text_of()).alias("words"))
-    sets = {label: sorted(set(text.split())) for label, text in notices.items()}
-    order = word_order(words, sorted(set().union(*sets.values())))
-    ordered = {label: [w for w in order if w in own] for label, own in sets.items()}
+    order = word_order(words, sorted({w for t in templates for w in f"{t.text} {t.needed} {t.barred}".split()}))
 
     joined = words.withColumn("line", F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")))
     joined = joined.withColumn("known", F.array_intersect(literal(order), "words")).withColumn("n_words", F.size("words").cast("long"))
@@ -108,19 +119,8 @@ def scan(
         starts.append(F.when(here.isNotNull(), word_count(F.element_at(here, 1))))
         ends.append(F.col("n_words") - word_count(F.element_at(here, -1)) - len(phrase.split()))
         base.append(F.when(here.isNotNull(), F.lit(label)))
-    blocks = F.transform(
-        F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(block_words // 2)),
-        lambda i: F.array_intersect(literal(order), F.slice("words", i + 1, block_words)),
-    )
-    possible = [F.size(F.array_intersect("known", literal(t))) >= math.ceil(threshold * len(t)) for t in ordered.values()]
-    placed = placed.withColumn("blocks", F.when(F.greatest(*possible), blocks))
-    matches = F.array(
-        *(
-            F.struct(F.lit(label).alias("label"), F.coalesce(F.array_max(F.transform("blocks", scored(t, threshold))), F.lit(0.0)).alias("share"))
-            for label, t in ordered.items()
-        )
-    )
-    placed = placed.withColumn("matches", F.when(F.col("blocks").isNotNull(), F.filter(matches, lambda m: m["share"] > 0)))
+    matches = F.array(*(F.struct(F.lit(t.label).alias("label"), best_share(t, order, threshold).alias("share")) for t in templates))
+    placed = placed.withColumn("matches", F.filter(matches, lambda m: m["share"] > 0))
     found = F.coalesce(F.col("matches.label"), F.array().cast("array<string>"))
     named = F.array_compact(F.array(*base))
     return placed.select(
@@ -135,8 +135,23 @@ def scan(
     )
 
 
-def scored(template: list[str], threshold: float):
-    return lambda block: containment(block, template, threshold)
+def best_share(template: Template, order: list[str], threshold: float) -> Column:
+    """The largest share of a template's words in any block of a document, zero without a match.
+
+    Blocks are built only where the document as a whole has enough of the words. A block that
+    starts elsewhere holds no more of them than the one from its first template word on.
+    """
+    own, needed, barred = ([w for w in order if w in part.split()] for part in template[1:2] + template[3:])
+    has_needed = lambda words: F.size(F.array_intersect(words, literal(needed))) == len(needed)
+    starts = F.array_compact(F.transform("words", lambda w, i: F.when(w.isin(own), i + 1)))
+    blocks = F.transform(starts, lambda i: F.array_intersect(literal(order), F.slice("words", i, template.block_words)))
+
+    def share(block: Column) -> Column:
+        fits = has_needed(block) & ~F.arrays_overlap(block, literal(barred))
+        return F.when(fits, containment(block, own, threshold)).otherwise(0.0)
+
+    possible = (F.size(F.array_intersect("known", literal(own))) >= math.ceil(threshold * len(own))) & has_needed(F.col("known"))
+    return F.when(possible, F.array_max(F.transform(blocks, share))).otherwise(0.0)
 
 
 def word_count(line: Column) -> Column:
