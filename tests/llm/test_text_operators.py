@@ -90,6 +90,27 @@ def test_license_templates_equal_all_pairs(spark, texts):
         assert set(filter(None, row.labels.split(","))) == expected
 
 
+def test_licenses_are_found_with_changed_words(spark):
+    gnu = licenses.GNU.format
+    cases = [
+        ("distributed under the GNU General Public License version 3", "gpl-3"),
+        ("released under MIT license", "mit"),
+        ("Licensed under the GNU Affero General Public License version 3", "agpl-3"),
+        (next(t.text for t in licenses.TEXTS if t.label == "mit").replace("furnished", "given"), "mit"),
+        (gnu("module", "general", "2"), "gpl-2"),
+        (gnu("program", "affero general", "3"), "agpl-3"),
+        (licenses.CREATIVE_COMMONS.format("noncommercial", "by nc").replace("letter", "note"), "cc-by-nc"),
+        ("x " * 15 + "released " + "x " * 30 + "under the mit x license", "mit"),
+    ]
+    found = licenses.scan(spark.createDataFrame(cases, "text string, doc_id string"), phrases={"no such phrase": "none"})
+    assert [(r.doc_id, r.labels) for r in found.collect()] == [(label, label) for _, label in cases]
+
+
+def test_another_license_nearby_hides_no_notice(spark):
+    text = "Licensed under the general GNU public license version 3, not the Affero one"
+    assert "gpl-3" in licenses.scan(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().labels.split(",")
+
+
 def test_text_statistics(documents, texts):
     for row in quality.text_statistics(documents).collect():
         text = texts[row.doc_id] or ""

@@ -45,6 +45,34 @@ NOTICES = {
     "mpl-2": "this source code form is subject to the terms of the mozilla public license v 2 0",
 }
 
+# Names of licenses as running text has them, whatever verb stands before.
+NAMES = {
+    "gnu affero general public license version 3": "agpl-3",
+    "gnu affero general public license v3": "agpl-3",
+    "apache license version 2 0": "apache-2",
+    "apache license 2 0": "apache-2",
+    "creative commons attribution 4 0": "cc-by",
+    "creative commons attribution noncommercial 4 0": "cc-by-nc",
+    "creative commons attribution sharealike 4 0": "cc-by-sa",
+    "gnu general public license version 2": "gpl-2",
+    "gnu general public license v2": "gpl-2",
+    "gnu general public license version 3": "gpl-3",
+    "gnu general public license v3": "gpl-3",
+    "gnu lesser general public license": "lgpl",
+    "under mit license": "mit",
+    "mozilla public license version 2 0": "mpl-2",
+    "mozilla public license v 2 0": "mpl-2",
+}
+
+GNU = (
+    "this {} is free software you can redistribute it and or modify it under the terms of the gnu {} public license as published "
+    "by the free software foundation either version {} of the license or at your option any later version"
+)
+CREATIVE_COMMONS = (
+    "this work is licensed under the creative commons attribution {} 4 0 international license to view a copy of this license visit "
+    "http creativecommons org licenses {} 4 0 or send a letter to creative commons po box 1866 mountain view ca 94042 usa"
+)
+
 
 class Template(NamedTuple):
     """Words of a notice; ``needed`` ones must all be in a block, ``barred`` ones must not."""
@@ -56,7 +84,72 @@ class Template(NamedTuple):
     barred: str = ""
 
 
-TEMPLATES = [Template(label, text, 40) for label, text in NOTICES.items()]
+def full_text(label: str, text: str, needed: str, barred: str = "") -> Template:
+    """A template whose blocks leave room for an eighth more words."""
+    return Template(label, text, len(text.split()) * 9 // 8, needed, barred)
+
+
+# Standard notices and license texts, long enough to be known with some words changed.
+TEXTS = [
+    full_text("agpl-3", GNU.format("program", "affero general", "3"), "affero public 3"),
+    full_text(
+        "apache-2",
+        "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license "
+        "you may obtain a copy of the license at http www apache org licenses license 2 0 unless required by applicable law or agreed "
+        "to in writing software distributed under the license is distributed on an as is basis without warranties or conditions of "
+        "any kind either express or implied",
+        "apache 2",
+    ),
+    full_text(
+        "bsd",
+        "redistribution and use in source and binary forms with or without modification are permitted provided that the following "
+        "conditions are met redistributions of source code must retain the above copyright notice this list of conditions and the "
+        "following disclaimer redistributions in binary form must reproduce the above copyright notice this list of conditions and "
+        "the following disclaimer in the documentation and or other materials provided with the distribution",
+        "source binary",
+    ),
+    full_text("cc-by", CREATIVE_COMMONS.format("", "by"), "attribution", "noncommercial nc sharealike sa noderivatives nd"),
+    full_text("cc-by-nc", CREATIVE_COMMONS.format("noncommercial", "by nc"), "noncommercial", "sharealike sa noderivatives nd"),
+    full_text("cc-by-sa", CREATIVE_COMMONS.format("sharealike", "by sa"), "sharealike", "noncommercial nc"),
+    full_text(
+        "cc0",
+        "the person who associated a work with this deed has dedicated the work to the public domain by waiving all of his or her "
+        "rights to the work worldwide under copyright law including all related and neighboring rights to the extent allowed by law",
+        "dedicated public domain",
+    ),
+    full_text("gpl-2", GNU.format("program", "general", "2"), "general public 2", "affero lesser library"),
+    full_text("gpl-3", GNU.format("program", "general", "3"), "general public 3", "affero lesser library"),
+    full_text("lgpl", GNU.format("library", "lesser general", ""), "lesser public"),
+    full_text(
+        "mit",
+        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation "
+        "files the software to deal in the software without restriction including without limitation the rights to use copy modify "
+        "merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is "
+        "furnished to do so subject to the following conditions",
+        "permission granted",
+    ),
+    full_text(
+        "mpl-2",
+        "this source code form is subject to the terms of the mozilla public license v 2 0 if a copy of the mpl was not distributed "
+        "with this file you can obtain one at http mozilla org mpl 2 0",
+        "mozilla 2",
+    ),
+]
+
+# Words that make a notice one of another license.
+APART = {
+    "cc-by": "noncommercial nc sharealike sa noderivatives nd",
+    "gpl-2": "affero lesser",
+    "gpl-3": "affero lesser",
+}
+
+TEMPLATES = [
+    *(Template(label, text, 40, barred=APART.get(label, "")) for label, text in NOTICES.items()),
+    # Short blocks too, so that another license named nearby hides no notice.
+    *(Template(label, NOTICES[label], len(NOTICES[label].split()), barred=barred) for label, barred in APART.items()),
+    *(Template(label, name, len(name.split()), name) for name, label in NAMES.items()),
+    *TEXTS,
+]
 
 
 def license_words(text: Column) -> Column:
