@@ -41,6 +41,16 @@ def ascii_words(text: str) -> list[bytes]:
     return text.encode(errors="replace").translate(WORD_TABLE).split()
 
 
+def word_lists(text: bytes, size: int = CHUNK_CHARS) -> Iterator[list[bytes]]:
+    """Words between blanks (space, tab to carriage return), from about ``size`` bytes at a time."""
+    start = 0
+    while start < len(text):
+        end = text.find(b" ", start + size) if len(text) - start > size else -1
+        end = len(text) if end < 0 else end
+        yield text[start:end].split()
+        start = end
+
+
 def known_values(words: set[str], memo: dict[str, object], value_of: Callable[[str], object]) -> dict[str, object]:
     """The memo after it has learnt the value of every given word; it starts anew when full."""
     if len(memo) + len(words) > MEMO_SIZE:
