@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, language, licenses, pieces, quality, simhash, suffix_dedup, toxicity
+from tidemark.llm import (
+    copied_passages, decontamination, language, licenses, phrases, pieces, quality, simhash, suffix_dedup, toxicity,
+)
 from tidemark.sources.tables import read_table
 
 # Toxicity categories in chain order: junk text first, since its score helps the next one.
@@ -84,3 +86,19 @@ def encode_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The piece ids of every document, and whether they decode to its text."""
     found = pieces.encoded(read_table(spark, base_dir, "documents").select("doc_id", "text"), "found")
     return found.select("doc_id", F.size("found.ids").cast("long").alias("n_pieces"), "found.lossless", "found.ids")
+
+
+def mine_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most closely."""
+    return phrases.collocations(read_table(spark, base_dir, "documents"))
+
+
+def remove_copied_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What passages of 50 words that earlier documents hold leave of every document."""
+    documents = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    return copied_passages.without_copied_passages(documents).select(
+        "doc_id",
+        F.col("kept.words").alias("n_words"),
+        F.col("kept.removed").alias("n_removed"),
+        F.sha2("kept.text", 256).alias("kept_sha256"),
+    )
