@@ -61,7 +61,7 @@ def test_words_in_windows_of_earlier_documents_go(spark):
 
 
 def test_chunks_of_a_text_hold_every_window_once(monkeypatch):
-    hashes = copied_passages.word_hashes(" ".join(map(str, range(300))).encode(), {})
+    hashes = copied_passages.WordHashes().of(" ".join(map(str, range(300))).encode())
     monkeypatch.setattr(copied_passages, "CHUNK_WINDOWS", 7)
     parts = list(copied_passages.reaches(hashes, 50))
     assert [w for starts, sizes, *_ in parts for a, n in zip(starts, sizes) for w in range(a, a + n)] == list(range(251))

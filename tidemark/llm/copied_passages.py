@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.storage import stored
 from tidemark.llm.suffix_dedup import over_windows, runs, same_document
-from tidemark.llm.texts import known_values, text_of, word_lists
+from tidemark.llm.texts import MEMO_SIZE, text_of, word_lists
 
 # Words of a seed.
 SEED_WORDS = 16
@@ -29,13 +29,21 @@ SEED_WORDS = 16
 CHUNK_WINDOWS = 1_000_000
 
 
-def word_hashes(text: bytes, memo: dict[bytes, int]) -> np.ndarray:
-    """A 64-bit hash of every word."""
-    parts = [np.empty(0, np.uint64)]
-    for words in word_lists(text):
-        known_values(set(words), memo, xxhash.xxh3_64_intdigest)
-        parts.append(np.fromiter(map(memo.__getitem__, words), np.uint64, len(words)))
-    return np.concatenate(parts)
+class WordHashes(dict):
+    """Remembers a 64-bit hash of every word that it is asked for."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = value = xxhash.xxh3_64_intdigest(word)
+        return value
+
+    def of(self, text: bytes) -> np.ndarray:
+        """The hashes of all words of a text, in order."""
+        parts = [np.empty(0, np.uint64)]
+        for words in word_lists(text):
+            if len(self) > MEMO_SIZE:
+                self.clear()
+            parts.append(np.fromiter(map(self.__getitem__, words), np.uint64, len(words)))
+        return np.concatenate(parts)
 
 
 def seed_hashes(words: np.ndarray) -> np.ndarray:
@@ -64,6 +72,14 @@ def digests(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndar
     return np.fromiter((digest(view[a:b]) for a, b in zip((8 * starts).tolist(), ends)), np.uint64, len(starts))
 
 
+def one_batch(parts: list[tuple], names: list[str], **given: pa.Array) -> Iterator[pa.RecordBatch]:
+    """All parts as one batch; the first item of each says to which row of the given columns it belongs."""
+    if parts:
+        rows = pa.array(np.repeat([p[0] for p in parts], [len(p[1]) for p in parts]))
+        columns = [pa.array(np.concatenate(column)) for column in list(zip(*parts))[1:]]
+        yield pa.RecordBatch.from_arrays([*(c.take(rows) for c in given.values()), *columns], names=[*given, *names])
+
+
 def find_copies(documents: DataFrame, length: int) -> DataFrame:
     """``(doc_id, mark, spans)``: word spans of each document that an earlier one holds too.
 
@@ -71,13 +87,14 @@ def find_copies(documents: DataFrame, length: int) -> DataFrame:
     """
 
     def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo: dict[bytes, int] = {}
+        hashes = WordHashes()
         for batch in batches:
-            for doc, mark, text in zip(*(c.to_pylist() for c in (batch[0], batch[1], batch[2].cast(pa.binary())))):
-                for start, windows, anchor, digest in reaches(word_hashes(text, memo), length):
-                    own = [pa.array(np.full(len(start), value)) for value in (doc, mark)]
-                    columns = [*own, *map(pa.array, (start, windows, anchor.view(np.int64), digest.view(np.int64)))]
-                    yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "mark", "start", "windows", "seed", "digest"])
+            parts = [
+                (own, start, windows, anchor.view(np.int64), digest.view(np.int64))
+                for own, text in enumerate(batch[2].cast(pa.binary()).to_pylist())
+                for start, windows, anchor, digest in reaches(hashes.of(text), length)
+            ]
+            yield from one_batch(parts, ["start", "windows", "seed", "digest"], doc_id=batch[0], mark=batch[1])
 
     found = documents.where("doc_id is not null").mapInArrow(
         seed, "doc_id long, mark long, start long, windows long, seed long, digest long"
@@ -109,22 +126,23 @@ def partial_copies(documents: DataFrame, alike: DataFrame, length: int) -> DataF
     stretches that share their seed with different ones."""
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo: dict[bytes, int] = {}
+        hashes = WordHashes()
         for batch in batches:
-            for doc, text, wanted in zip(batch[0].to_pylist(), batch[1].cast(pa.binary()).to_pylist(), batch[2].to_pylist()):
-                words = word_hashes(text, memo)
+            parts = []
+            for own, (text, wanted) in enumerate(zip(batch[1].cast(pa.binary()).to_pylist(), batch[2].to_pylist())):
+                words = hashes.of(text)
                 for w in wanted:
                     place = np.arange(w["windows"])
                     window = digests(words, place + w["start"], np.full(len(place), length)).view(np.int64)
-                    own = [pa.array(np.full(len(place), value)) for value in (w["seed"], w["digest"], doc)]
-                    yield pa.RecordBatch.from_arrays([*own, pa.array(place), pa.array(window)], names=["seed", "digest", "doc_id", "place", "window"])
+                    parts.append((own, np.full(len(place), w["seed"]), np.full(len(place), w["digest"]), place, window))
+            yield from one_batch(parts, ["seed", "digest", "place", "window"], doc_id=batch[0])
 
     different = alike.groupBy("seed").agg(F.min("at.doc_id").alias("low"), F.max("at.doc_id").alias("high")).where("low < high")
     wanted = alike.join(stored(different.select("seed"), "different"), "seed").groupBy("at.doc_id", "at.mark").agg(
         F.collect_list(F.struct("seed", "digest", "at.start", "at.windows")).alias("wanted")
     )
     texts = same_document(documents, wanted, "inner").select("doc_id", "text", "wanted")
-    windows = stored(texts.mapInArrow(extend, "seed long, digest long, doc_id long, place long, window long"), "windows")
+    windows = stored(texts.mapInArrow(extend, "doc_id long, seed long, digest long, place long, window long"), "windows")
     first = windows.groupBy("seed", "window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     copied = windows.join(stored(first.drop("high"), "first-windows"), ["seed", "window"]).where("low < doc_id")
     # Neighbouring places differ from their row numbers by the same amount.
