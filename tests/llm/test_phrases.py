@@ -71,7 +71,7 @@ def test_short_stretches_lose_no_phrase(monkeypatch):
         return out
 
     whole = counted()
-    monkeypatch.setattr(phrases, "WORDS_AT_ONCE", 7)
+    monkeypatch.setattr(phrases, "TEXT_AT_ONCE", 7)
     assert counted() == whole
     assert whole["en", "a b"] == 91 and whole["en", "b c a"] == 30
 

@@ -25,11 +25,12 @@ LONGEST = 3
 # Bytes after which a piece of text ends, and the byte that marks it; UTF-8 never contains that one.
 BREAKS, BREAK = b".,;:!?\n\x0b\x0c\r", b"\xff"
 CHARACTERS = bytes(BREAK[0] if c in BREAKS else c + 32 if 65 <= c <= 90 else c for c in range(256))
-# Words whose n-grams are counted at a time; their numbers fit into ID_BITS bits.
-WORDS_AT_ONCE = 1_000_000
+SPACED_BREAK = b" " + BREAK + b" "
+# Bytes of text whose n-grams are counted at a time; the numbers of its words fit into ID_BITS bits.
+TEXT_AT_ONCE = 3_000_000
 ID_BITS = 21
 # N-grams that a task collects before it sends their counts on.
-SUMMARY_SIZE = 4_000_000
+SUMMARY_SIZE = 2_000_000
 # Text for each hash partition.
 PARTITION_BYTES = 128 * 1024 * 1024
 # Bits that tell which n-grams have a counter. Their number is fixed, whatever the corpus; n-grams
@@ -78,27 +79,32 @@ class Grams:
 
 
 def word_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Grams]]:
-    """N-grams of the texts of each language, from many words at a time."""
-    waiting: dict[str, tuple[list[bytes], int]] = {}
+    """N-grams of the texts of each language, from much text at a time.
+
+    Text waits as bytes, which take far less memory than its words.
+    """
+    waiting: dict[str, list[bytes]] = {}
+    sizes: dict[str, int] = {}
+
+    def grams(lang: str) -> Iterator[tuple[str, Grams]]:
+        tail: list[bytes] = []
+        for words in word_lists(b"".join(waiting.pop(lang)), TEXT_AT_ONCE):
+            yield lang, Grams(tail + words, len(tail), lang)
+            tail = (tail + words)[1 - LONGEST :]
+        del sizes[lang]
+
     for batch in batches:
         for lang, text in zip(batch[0].to_pylist(), batch[1].cast(pa.binary()).to_pylist()):
-            marked = text.translate(CHARACTERS).replace(BREAK, b" " + BREAK + b" ")
-            for part in word_lists(marked, WORDS_AT_ONCE):
-                words, carried = waiting.pop(lang, ([], 0))
-                words += part
-                if len(words) >= WORDS_AT_ONCE:
-                    yield lang, Grams(words, carried, lang)
-                    carried = LONGEST - 1
-                    words = words[-carried:]
-                waiting[lang] = words, carried
-            if lang in waiting:
-                waiting[lang][0].append(BREAK)
-            if len(waiting) > 100:
-                # Many languages: count the one that has waited longest, so that few words wait.
-                oldest = next(iter(waiting))
-                yield oldest, Grams(*waiting.pop(oldest), oldest)
-    for lang, (words, carried) in waiting.items():
-        yield lang, Grams(words, carried, lang)
+            marked = text.translate(CHARACTERS).replace(BREAK, SPACED_BREAK) + SPACED_BREAK
+            waiting.setdefault(lang, []).append(marked)
+            sizes[lang] = sizes.get(lang, 0) + len(marked)
+            if sizes[lang] >= TEXT_AT_ONCE:
+                yield from grams(lang)
+            if len(sizes) > 50:
+                # Many languages: count the one that came first, so that little text waits.
+                yield from grams(next(iter(sizes)))
+    for lang in list(waiting):
+        yield from grams(lang)
 
 
 def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
