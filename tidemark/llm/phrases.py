@@ -31,6 +31,8 @@ TEXT_AT_ONCE = 3_000_000
 ID_BITS = 21
 # N-grams that a task collects before it sends their counts on.
 SUMMARY_SIZE = 2_000_000
+# Counters in a row at most, since Spark hands rows to Python by the thousand.
+ROW_COUNTERS = 512
 # Text for each hash partition.
 PARTITION_BYTES = 128 * 1024 * 1024
 # Bits that tell which n-grams have a counter. Their number is fixed, whatever the corpus; n-grams
@@ -140,12 +142,14 @@ def slot_of(keys: np.ndarray, slots: int) -> np.ndarray:
 
 
 def summaries(partitions: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """N-gram counters of a task's texts: one row of 32-bit keys and counts per hash partition."""
+    """N-gram counters of a task's texts: rows of 32-bit keys and counts for each hash partition."""
 
     def emit(hashes: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
         keys, sums = summed(np.concatenate(hashes), np.concatenate(counts))
         parts = partition_of(keys, partitions)
-        starts = np.flatnonzero(np.r_[True, parts[1:] != parts[:-1]])
+        new = np.arange(len(keys)) % ROW_COUNTERS == 0
+        new[1:] |= parts[1:] != parts[:-1]
+        starts = np.flatnonzero(new)
         offsets = pa.py_buffer((np.r_[starts, len(keys)] * 4).astype(np.int32))
         packed = [
             pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets, pa.py_buffer(values.astype(np.uint32))])
