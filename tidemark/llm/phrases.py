@@ -224,7 +224,7 @@ def frequent_phrases(documents: DataFrame, threshold: int) -> DataFrame:
     mass = counters.groupBy("part").agg(F.sum("mass").alias("mass"))
     placed = counters.drop("mass").join(mass, "part").select("part", "mass", "keys", "counts").repartition("part").sortWithinPartitions("part")
     known = np.zeros((partitions, slots // 8), np.uint8)
-    for row in placed.mapInArrow(survivors(threshold, slots), "part long, bits binary").toLocalIterator():
+    for row in placed.mapInArrow(survivors(threshold, slots), "part long, bits binary").collect():
         known[row.part] = np.frombuffer(row.bits, np.uint8)
     kept = spark.sparkContext.broadcast(known)
 
