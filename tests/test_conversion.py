@@ -41,6 +41,32 @@ def test_conversion_and_failures(spark):
     assert ("quantity", "double") not in conv.checks
 
 
+def test_casts_are_found_however_they_are_written(spark):
+    """Each expression quarantines the text that it cannot read, and only where it is evaluated."""
+    cases = {
+        "invoice_no::bigint as v": ("A17", "12", 12),
+        "bigint(invoice_no) as v": ("A17", "12", 12),
+        "invoice_no * 2 as v": ("A17", "12", 24),
+        "date_add(invoice_no, 1) as v": ("soon", "2024-01-05", dt.date(2024, 1, 6)),
+        "to_date(invoice_no, 'dd/MM/yyyy') as v": ("2024-01-05", "05/01/2024", dt.date(2024, 1, 5)),
+        "cast(replace(invoice_no, 'no ', '') as int) as v": ("no x", "no 7", 7),
+        "cast(cast(invoice_no as double) as int) as v": ("x", "7.9", 7),
+        "case when invoice_no = 'none' then 0 else int(invoice_no) end as v": ("x", "none", 0),
+        "if(invoice_no like 'n%', -1, int(invoice_no)) as v": ("x", "no", -1),
+        "coalesce(try_cast(invoice_no as int), length(invoice_no)::int, int(invoice_no)) as v": (None, "four", 4),
+        "try_cast(invoice_no as int) as v": (None, "x", None),
+        "concat(invoice_no, ' it\\'s as cast(') as v": (None, "x", "x it's as cast("),
+        "element_at(transform(split(invoice_no, ' '), w -> upper(w)), 1) as v": (None, "a b", "A"),
+    }
+    for expression, (bad, good, value) in cases.items():
+        conv = compile_conversion(spark, [expression])
+        rows = spark.createDataFrame([(t,) for t in (good, None, bad)], "invoice_no string")
+        found = rows.select(*conv.columns(), conv.row_fails().alias("fails")).collect()
+        assert found[0].v == value, expression
+        assert [r.fails for r in found] == [False, False, bad is not None], expression
+        assert conv.inputs == (frozenset(["invoice_no"]),)
+
+
 def test_text_keys_and_times(spark):
     df = spark.createDataFrame([(" 0042 ",), ("+7",), ("9223372036854775808",), ("4.0",)], "v string")
     got = [r[0] for r in df.select(text_key("v")).collect()]

@@ -1,16 +1,18 @@
 """Silver conversion: a flow's configured SQL expressions applied to landed text.
 
 A flow's ``silver_schema`` is a list of Spark SQL expressions over the bronze (text)
-columns. A plain ``cast`` that meets text it cannot convert must not fail the load: the
-row is set aside (quarantined) instead. Every plain cast is therefore evaluated as
-``try_cast``, and a row is flagged when a non-NULL input gave a NULL cast. ``try_cast``
-written by the user keeps its meaning: NULL on failure, row kept.
+columns. A conversion that meets text it cannot read must not fail the load: the row is set
+aside (quarantined) instead. Spark analyses every expression first, so all casts are known,
+however they are written: ``cast(x as t)``, ``x::t``, ``bigint(x)`` or implied by an operator.
+Each is then evaluated in its never-failing form, and a row is flagged when a non-NULL input
+gave NULL. ``try_cast`` written by the user keeps its meaning: NULL on failure, row kept.
 """
 
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, SparkSession
@@ -18,16 +20,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import LANDED_COLUMNS, LANDED_TEXT_SCHEMA
 
-# A cast of a bare column: [try_]cast(<column> as <type>).
-_COLUMN_CAST = re.compile(
-    r"(?<![\w.])(try_cast|cast)\s*\(\s*`?(\w+)`?\s+as\s+(\w+(?:\s*\(\s*\d+\s*(?:,\s*\d+\s*)?\))?)\s*\)",
-    re.IGNORECASE,
-)
-# Any other plain cast, made non-failing as a whole.
-_PLAIN_CAST_WORD = re.compile(r"(?<![\w.])cast\s*\(", re.IGNORECASE)
-
-# The operand and the type of a cast, parted at its last "as".
-_LAST_AS = re.compile(r"(.*)\s(as)\s+(.*)", re.IGNORECASE | re.DOTALL)
+# Functions that fail on text they cannot read, and their forms that give NULL.
+NEVER_FAILING = {"to_date": "try_to_date", "to_timestamp": "try_to_timestamp", "to_number": "try_to_number"}
 
 # Text forms accepted for dates and timestamps (SQL literals, so no backslashes).
 _DATE_SQL = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -59,7 +53,7 @@ class Conversion:
     safe_exprs: tuple[str, ...]
     checks: tuple[tuple[str, str], ...]
     inputs: tuple[frozenset, ...]
-    # Casts of longer expressions: a landed column, the expression and the type.
+    # Other conversions: a landed column, the condition under which they fail, and what they convert.
     nested_checks: tuple[tuple[str, str, str], ...] = ()
 
     def output(self, name: str) -> str | None:
@@ -85,62 +79,112 @@ class Conversion:
         return [F.expr(e).alias(n) for e, n in zip(self.safe_exprs, self.names)]
 
     def failed_checks(self) -> list[tuple[str, Column]]:
-        """Per landed column under a plain cast: a flag that its text does not convert."""
+        """Per landed column that is converted: a flag that its text does not convert."""
         out = []
         for column, type_name in self.checks:
             flag = F.col(column).isNotNull() & F.expr(safe_cast_sql(column, type_name)).isNull()
             out.append((column, flag))
-        for column, inner, type_name in self.nested_checks:
-            out.append((column, F.expr(f"({inner}) IS NOT NULL AND try_cast(({inner}) AS {type_name}) IS NULL")))
+        for column, failed, _ in self.nested_checks:
+            out.append((column, F.coalesce(F.expr(failed), F.lit(False))))
         return out
 
     def row_fails(self) -> Column:
-        """True when any plain cast of the row meets text it cannot convert."""
+        """True when any conversion of the row meets text it cannot read."""
         flags = [flag for _, flag in self.failed_checks()]
         return reduce(lambda a, b: a | b, flags) if flags else F.lit(False)
 
 
-def referenced_columns(expr: str) -> frozenset:
-    """Landed columns named in an expression, alias excluded."""
-    body = re.split(r"\)\s+as\s+\w+\s*$|\s+as\s+\w+\s*$", expr.strip(), flags=re.IGNORECASE)[0]
-    return frozenset(c for c in LANDED_COLUMNS if re.search(rf"(?<![\w.]){re.escape(c)}(?!\w)", body))
-
-
-def nested_casts(expr: str) -> list[tuple[str, str]]:
-    """Expression and type of every plain cast whose operand is more than a bare column."""
-    found = []
-    for start in _PLAIN_CAST_WORD.finditer(expr):
-        depth, end, quoted = 1, start.end(), False
-        while depth and end < len(expr):
-            quoted ^= expr[end] == "'"
-            depth += 0 if quoted else {"(": 1, ")": -1}.get(expr[end], 0)
-            end += 1
-        inner, _, type_name = _LAST_AS.match(expr[start.end() : end - 1]).groups()
-        if not re.fullmatch(r"\s*`?\w+`?\s*", inner):
-            found.append((inner, type_name))
-    return found
-
-
-def never_failing(expr: str) -> str:
-    """The expression with every plain cast made to give NULL instead of an error."""
-    return _PLAIN_CAST_WORD.sub("try_cast(", _COLUMN_CAST.sub(lambda m: safe_cast_sql(m[2], m[3]), expr))
+@dataclass
+class _Analysed:
+    """What one analysed expression reads and where it may fail."""
+
+    columns: set[str] = field(default_factory=set)
+    checks: list[tuple[str, str]] = field(default_factory=list)
+    nested: list[tuple[str, str, str]] = field(default_factory=list)
+
+    def safe(self, node, guard: str | None = None) -> str:
+        """The never-failing SQL text of an expression; ``guard`` says when it is evaluated at all."""
+        kind, text = node.getClass().getSimpleName(), node.sql()
+        if kind == "AttributeReference":
+            self.columns.add(node.name())
+            return text
+        children = list(_items(node.children()))
+        safe: list[str] = []
+        for k, child in enumerate(children):
+            own = " AND ".join(filter(None, (guard, _evaluated(kind, safe, k, len(children)))))
+            safe.append(self.safe(child, own or None))
+        for child, new in zip(children, safe):
+            text = text.replace(child.sql(), new)
+        function = text.partition("(")[0]
+        if kind == "Cast":
+            return self._cast(node, children[0], safe[0], guard)
+        if function in NEVER_FAILING:
+            text = NEVER_FAILING[function] + text[len(function) :]
+            self._check(children[0], f"({safe[0]}) IS NOT NULL AND {text} IS NULL", guard)
+        return text
+
+    def _cast(self, node, child, inner: str, guard: str | None) -> str:
+        type_name = node.dataType().sql().lower()
+        asked = not node.sql().startswith("TRY_CAST")
+        if child.getClass().getSimpleName() == "AttributeReference":
+            if asked and guard is None and (child.name(), type_name) not in self.checks:
+                self.checks.append((child.name(), type_name))
+            text = safe_cast_sql(child.name(), type_name)
+        else:
+            text = f"try_cast({inner} AS {type_name})"
+        if asked and (guard or text.startswith("try_cast(" + inner)) and type_name != "string":
+            self._check(child, f"({inner}) IS NOT NULL AND {text} IS NULL", guard)
+        return text
+
+    def _check(self, child, failed: str, guard: str | None) -> None:
+        """Note a condition under which a row fails, and the landed column to blame."""
+        read = _Analysed()
+        read.safe(child)
+        if read.columns:
+            self.nested.append((min(read.columns), failed if guard is None else f"{guard} AND {failed}", child.sql()))
+
+
+def _items(seq) -> Iterator:
+    return (seq.apply(i) for i in range(seq.size()))
+
+
+def _evaluated(kind: str, before: list[str], k: int, n: int) -> str | None:
+    """When child ``k`` of a conditional expression is evaluated, given the text of those before it."""
+    if kind == "Coalesce" and k:
+        return f"coalesce({', '.join(before)}) IS NULL"
+    if kind == "If" and k:
+        return f"coalesce({before[0]}, false)" if k == 1 else f"NOT coalesce({before[0]}, false)"
+    if kind == "CaseWhen" and k:
+        # Children are conditions and values in turn, then the value of ELSE, if there is one.
+        conditions = before[0 : k + 1 : 2] if k % 2 else before[0:k:2]
+        earlier = conditions[:-1] if k % 2 else conditions
+        parts = [f"NOT coalesce({c}, false)" for c in earlier]
+        return " AND ".join(parts + ([f"coalesce({conditions[-1]}, false)"] if k % 2 else []))
+    return None
 
 
 def compile_conversion(spark: SparkSession, exprs: list[str] | tuple[str, ...]) -> Conversion:
-    """Analyse an expression list once (no job runs) and prepare its safe form."""
+    """Analyse an expression list once (no job runs) and prepare its safe form.
+
+    An expression with a lambda function has no SQL text of its own once analysed; it is used as
+    written, and text that it cannot convert fails the load.
+    """
     exprs = tuple(exprs)
     empty = spark.range(0).select(*[F.lit(None).cast("string").alias(f.name) for f in LANDED_TEXT_SCHEMA.fields])
-    names = tuple(empty.selectExpr(*exprs).columns)
-    safe = tuple(map(never_failing, exprs))
-    checks: list[tuple[str, str]] = []
-    for e in exprs:
-        for kind, column, type_name in _COLUMN_CAST.findall(e):
-            if kind.lower() == "cast" and (column, type_name.lower()) not in checks:
-                checks.append((column, type_name.lower()))
-    inputs = tuple(referenced_columns(e) for e in exprs)
-    nested = tuple(
-        (min(referenced_columns(inner), default=LANDED_COLUMNS[0]), never_failing(inner), type_name)
-        for e in exprs
-        for inner, type_name in nested_casts(e)
-    )
-    return Conversion(exprs, names, safe, tuple(checks), inputs, nested)
+    chosen = empty.selectExpr(*exprs)
+    names = tuple(chosen.columns)
+    safe, inputs = [], []
+    checks: dict[tuple[str, str], None] = {}
+    nested: dict[tuple[str, str, str], None] = {}
+    for name, written, node in zip(names, exprs, _items(chosen._jdf.queryExecution().analyzed().expressions())):
+        found = _Analysed()
+        root = node.child() if node.getClass().getSimpleName() == "Alias" else node
+        text = found.safe(root)
+        inputs.append(frozenset(found.columns) & frozenset(LANDED_COLUMNS))
+        if "lambdafunction(" in text:
+            safe.append(written)
+            continue
+        safe.append(f"{text} as {name if re.fullmatch(r'[A-Za-z_][A-Za-z_0-9]*', name) else f'`{name}`'}")
+        checks.update(dict.fromkeys(found.checks))
+        nested.update(dict.fromkeys(found.nested))
+    return Conversion(exprs, names, tuple(safe), tuple(checks), tuple(inputs), tuple(nested))
