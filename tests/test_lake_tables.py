@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import CHANGE_COLUMNS
+from tidemark.functions.columns import CHANGE_COLUMNS, REGISTRY_FIELDS
 from tidemark.plans.bronze import BronzeTable
 from tidemark.plans.registry import FlowSpec
 from tidemark.plans.silver import STRICT, UPSERT, SilverTable, load_silver
@@ -158,3 +158,33 @@ def test_replayed_stream_batch_is_not_loaded_twice_and_crashed_folders_stay(spar
     assert nxt.version == first.version + 2 and crashed.exists()
     assert bronze.versions() == [first.version, nxt.version]
     assert bronze.current().count() == len(BATCH_A) + len(BATCH_B)
+
+
+@pytest.mark.parametrize("mode", ("DeltaLoad", "FullLoad", "none"))
+def test_silver_follows_changed_expressions(spark, tmp_path, mode):
+    """Made up: a flow gains a column and a decimal place after its first load."""
+    record = {f: "x" for f in REGISTRY_FIELDS} | {
+        "primary_keys": ("invoice_no",), "initial_load": mode, "scd_type": "1", "scd_order_by": "",
+        "silver_target_schema": f"silver_changed_{mode}".lower(), "silver_target_table": "sales",
+    }
+    flow = lambda *expressions: FlowSpec(**record | {"silver_schema": expressions})
+    old = ("invoice_no::bigint as invoice_no", "cast(price as decimal(15,1)) as price")
+    new = (old[0], "cast(price as decimal(15,2)) as price", "category")
+    bronze = BronzeTable(spark, str(tmp_path / "raw"), f"raw_changed_{mode}.sales".lower())
+    silver = SilverTable(spark, str(tmp_path / "silver"), f"silver_changed_{mode}.sales".lower())
+    batch = lambda *rows: spark.createDataFrame(rows, "invoice_no string, price string, category string")
+    held = lambda: sorted(tuple(map(str, r)) for r in spark.table(silver.name).collect())
+    bronze.load(batch(("1", "1.25", "a"), ("bad", "2", "b")), mode)
+    assert load_silver(spark, flow(*old), bronze, silver).quarantined == 1
+    assert held() == [("1", "1.3")]
+    # Nothing new has landed, and yet the table follows.
+    load_silver(spark, flow(*new), bronze, silver)
+    assert held() == [("1", "1.25", "a")]
+    bronze.load(batch(("2", "3.14", "c")), mode)
+    load_silver(spark, flow(*new), bronze, silver)
+    first, second = ("1", "1.25", "a"), ("2", "3.14", "c")
+    assert held() == {"DeltaLoad": [first, second], "FullLoad": [second], "none": [first]}[mode]
+    # The same columns by another formula.
+    doubled = (old[0], "cast(price * 2.00 as decimal(15,2)) as price", "category")
+    load_silver(spark, flow(*doubled), bronze, silver)
+    assert held()[0][1] == {"FullLoad": "6.28"}.get(mode, "2.50")

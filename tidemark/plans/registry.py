@@ -96,17 +96,17 @@ def run_flag_filter(spark: SparkSession, base_dir: str) -> DataFrame:
 def flow_status_reasons(registry: DataFrame) -> DataFrame:
     """Pipeline status per distinct record: ``skipped``, ``failed`` (with error) or runnable.
 
-    A flow fails on an unknown load mode, an empty silver expression list or a silver
-    table named by another record; a switched-off flow is skipped.
+    A switched-off flow is skipped. Any other fails on an unknown load mode, without primary
+    keys or silver expressions, or if another record names its silver table.
     """
     v = validate(registry)
-    failing = F.array_intersect(F.col("reasons"), F.array(*[F.lit(r) for r in ("duplicate_target", "no_silver_schema", "unknown_mode")]))
+    failing = F.array_intersect(F.col("reasons"), F.array(*[F.lit(r) for r in ("duplicate_target", "no_keys", "no_silver_schema", "unknown_mode")]))
     status = (
-        F.when(F.size(failing) > 0, F.lit("failed"))
-        .when(F.array_contains(F.col("reasons"), "run_flag_off"), F.lit("skipped"))
+        F.when(F.array_contains(F.col("reasons"), "run_flag_off"), F.lit("skipped"))
+        .when(F.size(failing) > 0, F.lit("failed"))
         .otherwise(F.lit("succeeded"))
     )
-    error = F.when(F.size(failing) > 0, F.concat(F.lit("rejected: "), F.array_join(failing, ", ")))
+    error = F.when(status == "failed", F.concat(F.lit("rejected: "), F.array_join(failing, ", ")))
     return v.withColumn("status", status).withColumn("error", error)
 
 
