@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same, sql_text
-from tidemark.plans import audit_jobs, feed_jobs, landing_jobs, pipeline, registry, replay
+from tidemark.plans import audit_jobs, feed_history, feed_jobs, landing_jobs, pipeline, registry, replay
 
 CASES = [
     (feed_jobs.latest_with_ties, "top_changes_with_ties"),
@@ -30,6 +30,8 @@ CASES = [
     (feed_jobs.scd2_history_from_feed, "feed_type2_history"),
     (feed_jobs.silver_duplicate_keys, "silver_repeated_keys"),
     (feed_jobs.bronze_silver_key_reconcile, "feed_silver_key_status"),
+    (feed_history.scd2_merge_pending_versions, "history_patch_after_60"),
+    (feed_history.compact_feed_history, "feed_compacted_through_60"),
     (registry.registry_validation, "registry_verdicts"),
     (registry.run_flag_filter, "runnable_flows"),
     (audit_jobs.flow_run_durations, "audit_flow_durations"),
