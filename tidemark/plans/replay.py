@@ -20,11 +20,13 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions.columns import BUSINESS_TIME, LANDED_COLUMNS, REGISTRY_FIELDS, SILVER_TYPES
 from tidemark.functions.convert import Conversion, compile_conversion
 from tidemark.functions.registry_rules import DELTA_LOAD, FULL_LOAD
 from tidemark.operators.history import scd2_history
+from tidemark.plans.bronze import ensure_database, publish_table
 from tidemark.plans.registry import (
     FlowSpec,
     collect_flows,
@@ -33,6 +35,7 @@ from tidemark.plans.registry import (
     registry_from_table,
 )
 from tidemark.session import fresh_dir
+from tidemark.sources.lake import LakeFS
 from tidemark.sources.tables import read_table
 
 RUN_KEY = "__run_key"
@@ -188,6 +191,24 @@ def stored_change_feed(h: History) -> DataFrame:
     return h.spark.read.schema(feed.schema).parquet(path)
 
 
+def store_flow_tables(h: History, rows: DataFrame, layer: str) -> DataFrame:
+    """Write a layer's tables of all flows in one pass, register each, and read them back.
+
+    ``rows`` carry their flow. Each flow's table gets a folder of its own, and the catalog points
+    there once all are complete, so the tables that a plan reads are never overwritten.
+    """
+    path = fresh_dir(h.spark, layer)
+    rows.hint("rebalance", FLOW).write.partitionBy(FLOW).parquet(path)
+    schema = T.StructType([f for f in rows.schema.fields if f.name != FLOW])
+    written = set(LakeFS(h.spark).list_dirs(path))
+    for i, flow in enumerate(h.flows):
+        if f"{FLOW}={i}" in written:
+            name = flow.silver_table if layer == "silver" else f"{flow.raw_target_schema}.{flow.raw_target_table}".lower()
+            ensure_database(h.spark, name.split(".")[0])
+            publish_table(h.spark, name, schema, f"{path}/{FLOW}={i}")
+    return h.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 # --- bronze queries ----------------------------------------------------------------------------
 
 
@@ -402,7 +423,7 @@ def _silver_out(df: DataFrame, with_table: bool = True) -> DataFrame:
     return df.select(*cols)
 
 
-def _valid(df: DataFrame) -> DataFrame:
+def valid_rows(df: DataFrame) -> DataFrame:
     """Rows that convert and carry every key."""
     return df.where(~F.col("__fails") & ~F.exists("__key", lambda x: x.isNull()))
 
@@ -472,7 +493,7 @@ def quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- silver replays ---------------------------------------------------------------------------
 
 
-def _tie_columns(flow_keys: Sequence[str]) -> list[Column]:
+def tie_columns(flow_keys: Sequence[str]) -> list[Column]:
     rest = [c for c in COMMON if c not in flow_keys and c != BUSINESS_TIME]
     return [F.col("s_" + c).desc_nulls_last() for c in rest]
 
@@ -485,19 +506,25 @@ def newest_per_key(converted: DataFrame, order_tail: Sequence[Column]) -> DataFr
     return converted.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1)
 
 
-def _upsert_records(spark: SparkSession, base_dir: str) -> DataFrame:
+def upsert_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return accepted_records(spark, base_dir).where(F.coalesce(F.trim(F.col("scd_type")), F.lit("")) != "2")
 
 
-def upsert_silver(h: History) -> DataFrame:
+def upsert_silver(h: History, bronze: DataFrame | None = None) -> DataFrame:
     """Each flow's upsert silver table: newest valid converted bronze row per key."""
-    conv = _valid(FlowConversions(h.spark, h.flows).convert(final_bronze_lines(h)))
-    return newest_per_key(conv, _tie_columns(("invoice_no",)))
+    rows = final_bronze_lines(h) if bronze is None else bronze
+    conv = valid_rows(FlowConversions(h.spark, h.flows).convert(rows))
+    return newest_per_key(conv, tie_columns(("invoice_no",)))
+
+
+def silver_rows_of(h: History, bronze: DataFrame | None = None) -> DataFrame:
+    """The rows of all upsert silver tables, each with its flow and key values."""
+    return upsert_silver(h, bronze).select(FLOW, "silver_table", "__key", *[F.col("s_" + c).alias(c) for c in COMMON])
 
 
 def replay_all_runs_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every accepted (non-history) flow's final silver rows under upsert semantics."""
-    h = load_history(spark, base_dir, _upsert_records(spark, base_dir))
+    h = load_history(spark, base_dir, upsert_records(spark, base_dir))
     return _silver_out(upsert_silver(h))
 
 
@@ -511,7 +538,7 @@ def strict_silver(h: History) -> DataFrame:
     new one disappears.
     """
     fc = FlowConversions(h.spark, h.flows)
-    feed = _valid(fc.convert(change_feed_lines(h)))
+    feed = valid_rows(fc.convert(change_feed_lines(h)))
     appended = feed.where(F.col("initial_load") == DELTA_LOAD)
     w_app = Window.partitionBy(FLOW, "__key").orderBy(F.col("_commit_version").asc(), F.col("s_" + BUSINESS_TIME).desc_nulls_last())
     app = appended.withColumn("__r", F.rank().over(w_app)).where(F.col("__r") == 1)
@@ -523,13 +550,13 @@ def strict_silver(h: History) -> DataFrame:
 
 def replay_all_runs_strict(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every accepted (non-history) flow's final silver rows under the tie-keeping rules."""
-    h = load_history(spark, base_dir, _upsert_records(spark, base_dir))
+    h = load_history(spark, base_dir, upsert_records(spark, base_dir))
     return _silver_out(strict_silver(h))
 
 
 def strict_vs_upsert_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per flow and key: how the strict and the upsert silver tables differ."""
-    h = load_history(spark, base_dir, _upsert_records(spark, base_dir))
+    h = load_history(spark, base_dir, upsert_records(spark, base_dir))
     up = upsert_silver(h).select(
         F.col(FLOW).alias("__uf"), F.col("__key").alias("__uk"), "silver_table",
         F.struct(*[F.col("s_" + c).alias(c) for c in COMMON]).alias("__u"),
@@ -570,7 +597,7 @@ def silver_counts_after_each_run(spark: SparkSession, base_dir: str) -> DataFram
     Per written version the plan counts lines, distinct valid keys and keys seen for the
     first time; a running window per flow over its runs then carries the state forward.
     """
-    h = load_history(spark, base_dir, _upsert_records(spark, base_dir))
+    h = load_history(spark, base_dir, upsert_records(spark, base_dir))
     fc = FlowConversions(spark, h.flows)
     vl = fc.convert(versioned_lines(h)).withColumn("__ok", ~F.col("__fails") & ~F.exists("__key", lambda x: x.isNull()))
     first_seen = vl.where("__ok").groupBy(FLOW, "__key").agg(F.min("version").alias("version"))
@@ -613,7 +640,7 @@ def scd2_flow_history(spark: SparkSession, base_dir: str) -> DataFrame:
     recs = all_records(spark, base_dir).where(F.trim(F.col("scd_type")) == "2")
     h = load_history(spark, base_dir, recs)
     fc = FlowConversions(spark, h.flows)
-    rows = _valid(fc.convert(final_bronze_lines(h))).where(F.col("s_" + BUSINESS_TIME).isNotNull())
+    rows = valid_rows(fc.convert(final_bronze_lines(h))).where(F.col("s_" + BUSINESS_TIME).isNotNull())
     groups: dict[tuple, list[int]] = {}
     for i, f in enumerate(h.flows):
         own = tuple(c for c in f.order_columns if c != BUSINESS_TIME and c in COMMON)
@@ -636,7 +663,7 @@ def silver_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
     A monitoring view: a flow whose newest invoice version is far older than its last
     load receives stale deliveries (or none at all).
     """
-    h = load_history(spark, base_dir, _upsert_records(spark, base_dir))
+    h = load_history(spark, base_dir, upsert_records(spark, base_dir))
     versions = load_versions(h).where(F.col("version").isNotNull())
     last = versions.groupBy(FLOW).agg(F.max(RUN_KEY).alias("__last"))
     newest = upsert_silver(h).groupBy(FLOW, "silver_table").agg(
