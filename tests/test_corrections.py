@@ -90,3 +90,18 @@ def test_every_line_has_one_fate(spark, sf_small, history):
     )
     got = fates.where("fate in ('current', 'superseded')")
     assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, map(tuple, want.collect())))
+
+
+def test_replays_leave_their_tables_behind(spark, sf_small, history):
+    """What a replay returns is what the registered tables hold afterwards."""
+    rows = lambda df: sorted(map(repr, map(tuple, df.collect())))
+    found = replay.replay_all_runs_upsert(spark, sf_small)
+    bronze = replay.bronze_tables_after_runs(spark, sf_small)
+    rejected = replay.quarantine_invalid_rows(spark, sf_small)
+    for flow in history.flows:
+        raw = f"{flow.raw_target_schema}.{flow.raw_target_table}".lower()
+        held = spark.table(raw).select(*replay.LANDED_COLUMNS)
+        assert rows(held) == rows(bronze.where(F.col("raw_table") == flow.raw_target_table.lower()).drop("raw_table"))
+        assert rows(spark.table(flow.silver_table)) == rows(found.where(F.col("silver_table") == flow.silver_table))
+        own = rejected.where(F.col("silver_table") == flow.silver_table)
+        assert not own.count() or rows(spark.table(f"{raw}_rejected")) == rows(own)

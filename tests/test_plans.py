@@ -31,7 +31,8 @@ def test_no_python_in_merges(spark, sf_small):
 def test_replay_ranking_limits_before_shuffle(spark, sf_small):
     from tidemark.plans import replay
 
-    plan = _plan(replay.replay_all_runs_upsert(spark, sf_small))
+    history = replay.load_history(spark, sf_small, replay.upsert_records(spark, sf_small))
+    plan = _plan(replay.upsert_silver(history))
     assert "WindowGroupLimit" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
 

@@ -185,7 +185,7 @@ def stored_change_feed(h: History) -> DataFrame:
 
     One write commits all versions. Large versions are split over several tasks.
     """
-    feed = change_feed_lines(h).select(FLOW, "raw_table", *LANDED_COLUMNS, "_change_type", "_commit_version")
+    feed = change_feed_lines(h).select(FLOW, "raw_table", "run_id", *LANDED_COLUMNS, "_change_type", "_commit_version")
     path = fresh_dir(h.spark, "change-feed")
     feed.hint("rebalance", FLOW, "_commit_version").write.partitionBy(FLOW, "_commit_version").parquet(path)
     return h.spark.read.schema(feed.schema).parquet(path)
@@ -194,7 +194,7 @@ def stored_change_feed(h: History) -> DataFrame:
 def store_flow_tables(h: History, rows: DataFrame, layer: str) -> DataFrame:
     """Write a layer's tables of all flows in one pass, register each, and read them back.
 
-    ``rows`` carry their flow. Each flow's table gets a folder of its own, and the catalog points
+    ``layer`` is bronze, silver or quarantine; ``rows`` carry their flow. Each flow's table gets a folder of its own, and the catalog points
     there once all are complete, so the tables that a plan reads are never overwritten.
     """
     path = fresh_dir(h.spark, layer)
@@ -203,7 +203,8 @@ def store_flow_tables(h: History, rows: DataFrame, layer: str) -> DataFrame:
     written = set(LakeFS(h.spark).list_dirs(path))
     for i, flow in enumerate(h.flows):
         if f"{FLOW}={i}" in written:
-            name = flow.silver_table if layer == "silver" else f"{flow.raw_target_schema}.{flow.raw_target_table}".lower()
+            raw = f"{flow.raw_target_schema}.{flow.raw_target_table}".lower()
+            name = {"silver": flow.silver_table, "bronze": raw, "quarantine": f"{raw}_rejected"}[layer]
             ensure_database(h.spark, name.split(".")[0])
             publish_table(h.spark, name, schema, f"{path}/{FLOW}={i}")
     return h.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
@@ -212,35 +213,55 @@ def store_flow_tables(h: History, rows: DataFrame, layer: str) -> DataFrame:
 # --- bronze queries ----------------------------------------------------------------------------
 
 
-def _bronze_out(df: DataFrame, with_run: bool = True) -> DataFrame:
-    cols = ["raw_table"] + (["run_id"] if with_run else []) + list(LANDED_COLUMNS)
-    return df.select(*cols)
+def loaded_batches(h: History) -> DataFrame:
+    """Write the change feed of all loads and read back what each of them inserted."""
+    return stored_change_feed(h).where(F.col("_change_type") == "insert")
+
+
+def register_bronze(h: History, rows: DataFrame) -> DataFrame:
+    """Store each flow's bronze rows as its table and read them back with the table's name."""
+    stored = store_flow_tables(h, rows.select(FLOW, "run_id", *LANDED_COLUMNS), "bronze")
+    return stored.join(h.flow_frame().select(FLOW, "raw_table"), FLOW).select("raw_table", "run_id", *LANDED_COLUMNS)
 
 
 def bronze_initial_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each flow's bronze creation: its first non-empty batch, whatever the load mode."""
+    """Create each flow's bronze table from its first non-empty batch, whatever the load mode."""
     h = load_history(spark, base_dir, all_records(spark, base_dir))
-    return _bronze_out(versioned_lines(h).where(F.col("__seq") == 1))
+    feed = versioned_lines(h).where(F.col("__seq") == 1)
+    stored = fresh_dir(spark, "first-loads")
+    rows = feed.select(FLOW, "run_id", *LANDED_COLUMNS, F.lit("insert").alias("_change_type"), F.lit(1).alias("_commit_version"))
+    rows.write.partitionBy(FLOW, "_commit_version").parquet(stored)
+    return register_bronze(h, spark.read.schema(rows.schema).parquet(stored))
 
 
 def bronze_full_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """FullLoad flows: bronze after each later non-empty run is exactly that batch."""
+    """FullLoad flows: bronze after each later non-empty run is exactly that batch.
+
+    Each load's version deletes all old rows and inserts the new ones; the table holds the last.
+    """
     recs = all_records(spark, base_dir).where(F.col("initial_load") == FULL_LOAD)
     h = load_history(spark, base_dir, recs)
-    return _bronze_out(versioned_lines(h).where(F.col("__seq") > 1))
+    batches = loaded_batches(h)
+    last = batches.groupBy(FLOW).agg(F.max("_commit_version").alias("__last"))
+    register_bronze(h, batches.join(last, FLOW).where(F.col("_commit_version") == F.col("__last")))
+    return batches.where(F.col("_commit_version") > 1).select("raw_table", "run_id", *LANDED_COLUMNS)
 
 
 def bronze_append_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """DeltaLoad flows: bronze is the union of all batches, nothing deduplicated."""
     recs = all_records(spark, base_dir).where(F.col("initial_load") == DELTA_LOAD)
     h = load_history(spark, base_dir, recs)
-    return _bronze_out(versioned_lines(h))
+    return register_bronze(h, loaded_batches(h))
 
 
 def bronze_tables_after_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each accepted flow's bronze table after every run, as landed text."""
     h = load_history(spark, base_dir, accepted_records(spark, base_dir))
-    return _bronze_out(final_bronze_lines(h), with_run=False)
+    batches = loaded_batches(h)
+    last = batches.groupBy(FLOW).agg(F.max("_commit_version").alias("__last"))
+    appended = F.col(FLOW).isin([i for i, f in enumerate(h.flows) if f.initial_load == DELTA_LOAD])
+    held = batches.join(last, FLOW).where(appended | (F.col("_commit_version") == F.col("__last")))
+    return register_bronze(h, held).drop("run_id")
 
 
 def build_change_feed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -429,13 +450,20 @@ def valid_rows(df: DataFrame) -> DataFrame:
 
 
 def conform_landed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every flow's landed lines converted by its silver expressions; failing rows left out."""
+    """Every flow's landed lines converted by its silver expressions; failing rows go to quarantine."""
     h = load_history(spark, base_dir, all_records(spark, base_dir))
     conv = FlowConversions(spark, h.flows).convert(flow_lines(h))
+    store_quarantine(spark, h)
     kept = conv.where(~F.col("__fails"))
     return kept.select("silver_table", "file_id", "line_no", *[F.col("s_" + c).alias(c) for c in COMMON])
 
 
+def store_quarantine(spark: SparkSession, h: History) -> DataFrame:
+    """Write the rejected lines of each flow to a table beside its bronze table, and read them back."""
+    issues = quarantine_issues(spark, h).select(FLOW, "silver_table", "file_id", "line_no", "reason", "column_name", "raw_value")
+    return store_flow_tables(h, issues.distinct(), "quarantine").drop(FLOW)
+
+
 def quarantine_issues(spark: SparkSession, h: History) -> DataFrame:
     """Per distinct landed line of each flow: one row per rejection reason and column."""
     fc = FlowConversions(spark, h.flows)
@@ -462,8 +490,7 @@ def quarantine_issues(spark: SparkSession, h: History) -> DataFrame:
 def quarantine_invalid_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed lines a flow's conversion rejects, with the reason and offending text."""
     h = load_history(spark, base_dir, all_records(spark, base_dir))
-    issues = quarantine_issues(spark, h)
-    return issues.select("silver_table", "file_id", "line_no", "reason", "column_name", "raw_value").distinct()
+    return store_quarantine(spark, h).distinct()
 
 
 def quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -525,7 +552,9 @@ def silver_rows_of(h: History, bronze: DataFrame | None = None) -> DataFrame:
 def replay_all_runs_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every accepted (non-history) flow's final silver rows under upsert semantics."""
     h = load_history(spark, base_dir, upsert_records(spark, base_dir))
-    return _silver_out(upsert_silver(h))
+    held = final_bronze_lines(h).select(FLOW, "silver_table", RUN_KEY, *LANDED_COLUMNS)
+    rows = silver_rows_of(h, store_flow_tables(h, held, "bronze"))
+    return store_flow_tables(h, rows.drop("__key"), "silver").drop(FLOW)
 
 
 def strict_silver(h: History) -> DataFrame:
@@ -654,7 +683,8 @@ def scd2_flow_history(spark: SparkSession, base_dir: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select("silver_table", *[F.col("s_" + c).alias(c) for c in COMMON], "valid_from", "valid_to", "is_current")
+    rows = out.select(FLOW, "silver_table", *[F.col("s_" + c).alias(c) for c in COMMON], "valid_from", "valid_to", "is_current")
+    return store_flow_tables(h, rows, "silver").drop(FLOW)
 
 
 def silver_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
