@@ -78,13 +78,16 @@ def test_license_templates_equal_all_pairs(spark, texts):
                 words.pop(rng.randrange(len(words)))
             words.insert(len(words) // 2, filler(added))
             changed.append(f"{filler(rng.randint(0, 45))} {' '.join(words)} {filler(9)}")
+    changed += [f"{c} {filler(k)} {w}" for w in ("affero", "nc", "apache") for c in changed[::9] for k in (0, 20)]
     rows = dict(enumerate([*texts.values(), *changed]))
     frame = spark.createDataFrame(list(rows.items()), "doc_id long, text string")
     for row in licenses.scan(frame, phrases={"no such phrase": "none"}).collect():
         words, expected = alnum_words(rows[row.doc_id]), set()
         for t in licenses.TEMPLATES:
             own, needed, barred = set(t.text.split()), set(t.needed.split()), set(t.barred.split())
-            blocks = (set(words[i : i + t.block_words]) for i in range(len(words)))
+            # All windows up to the block's length, so that none is missed for a word that follows it.
+            sizes = range(int(0.95 * len(own)), t.block_words + 1) if barred else [t.block_words]
+            blocks = (set(words[i : i + n]) for i in range(len(words)) for n in sizes)
             if any(len(own & b) >= 0.95 * len(own) and needed <= b and not barred & b for b in blocks):
                 expected.add(t.label)
         assert set(filter(None, row.labels.split(","))) == expected
@@ -106,6 +109,18 @@ def test_licenses_are_found_with_changed_words(spark):
     assert [(r.doc_id, r.labels) for r in found.collect()] == [(label, label) for _, label in cases]
 
 
+def test_licenses_are_told_apart(spark):
+    cases = {
+        "Released by MIT under the Apache License, Version 2.0": "apache-2",
+        "Licensed under the GNU General Public License version 3, see section 2": "gpl-3",
+        f"licensed under the gnu x general public license version 3 {'and ' * 20} affero": "gpl-3",
+        "GNU General Public License version 3, not the Affero one": "gpl-3",
+        "the people of MIT were under no obligation to license it": "",
+    }
+    found = licenses.scan(spark.createDataFrame(list(cases.items()), "text string, doc_id string"))
+    assert [r.labels for r in found.collect()] == list(cases.values())
+
+
 def test_another_license_nearby_hides_no_notice(spark):
     text = "Licensed under the general GNU public license version 3, not the Affero one"
     assert "gpl-3" in licenses.scan(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().labels.split(",")

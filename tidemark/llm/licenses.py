@@ -1,11 +1,12 @@
 """License notices in documents, by exact set similarity with notice templates.
 
-Text blocks are windows of words, as long as a template asks for, and start at every word that
-the template has. A block matches a template if it contains at least a given share of its
-distinct words, among them all that tell the license from others. Words are ordered by how many documents hold them,
-rarest first. Two sets that share enough words then also share one of their first few, so
-comparing these prefixes, the set sizes and the positions of the shared word leaves few
-blocks to compare in full, and misses none.
+Text blocks are windows of words, about as long as a template, and start at every word that the
+template has; they end before a word that marks another license. A block matches a template if it
+contains at least a given share of its distinct words, among them all that tell the license from
+others. Words are ordered by how many documents hold them, rarest first. Two sets that share
+enough words then also share one of their first few. An index over these prefix words gives the
+templates that a document may match; set sizes and the positions of shared words leave few blocks
+to compare in full, and none is missed.
 """
 
 from __future__ import annotations
@@ -141,13 +142,14 @@ APART = {
     "cc-by": "noncommercial nc sharealike sa noderivatives nd",
     "gpl-2": "affero lesser",
     "gpl-3": "affero lesser",
+    "mit": "apache gnu gpl bsd mozilla mpl creative commons cc",
 }
 
 TEMPLATES = [
-    *(Template(label, text, 40, barred=APART.get(label, "")) for label, text in NOTICES.items()),
-    # Short blocks too, so that another license named nearby hides no notice.
-    *(Template(label, NOTICES[label], len(NOTICES[label].split()), barred=barred) for label, barred in APART.items()),
+    *(full_text(label, text, "", APART.get(label, "")) for label, text in NOTICES.items()),
     *(Template(label, name, len(name.split()), name) for name, label in NAMES.items()),
+    # With room for a word in between.
+    Template("mit", "under the mit license", 5, "mit license", APART["mit"]),
     *TEXTS,
 ]
 
@@ -168,22 +170,56 @@ def word_order(words: DataFrame, vocabulary: list[str]) -> list[str]:
     return sorted(vocabulary, key=lambda w: (seen.get(w, 0), w))
 
 
-def containment(block: Column, template: list[str], threshold: float) -> Column:
-    """Share of the template's words in a block, or zero if it is below the threshold.
+def template_rows(templates: Sequence[Template], order: list[str], threshold: float) -> tuple[Column, Column]:
+    """The templates as an array of structs, and an index: the numbers of those with a prefix word.
+
+    ``own`` holds a template's words in global order, and ``least`` how many a block must share.
+    """
+    rows, index = [], {}
+    for k, t in enumerate(templates):
+        own, needed = ([w for w in order if w in part.split()] for part in (t.text, t.needed))
+        least = math.ceil(threshold * len(own))
+        for word in own[: len(own) - least + 1]:
+            index.setdefault(word, []).append(k)
+        rows.append(F.struct(
+            F.lit(t.label).alias("label"), literal(own).alias("own"), F.lit(least).alias("least"), literal(needed).alias("needed"),
+            literal(t.barred.split()).alias("barred"), F.lit(t.block_words).alias("block_words"),
+        ))
+    return F.array(*rows), F.create_map(*[x for word, ks in index.items() for x in (F.lit(word), F.array(*map(F.lit, ks)))])
+
+
+def containment(block: Column, template: Column) -> Column:
+    """Share of the template's words in a block, or zero if too few are there.
 
     Both word lists are in global order.
     """
-    least = math.ceil(threshold * len(template))
-    head = literal(template[: len(template) - least + 1])
-    common = F.array_intersect(block, head)
+    own, least = template["own"], template["least"]
+    common = F.array_intersect(block, F.slice(own, 1, F.size(own) - least + 1))
     first = F.element_at(common, 1)
-    reach = F.least(
-        F.lit(len(template)) - F.array_position(literal(template), first), F.size(block) - F.array_position(block, first)
-    )
-    shared = F.size(F.array_intersect(block, literal(template)))
-    return F.when(
-        (F.size(block) >= least) & (F.size(common) > 0) & (reach + 1 >= least) & (shared >= least), shared / len(template)
-    ).otherwise(0.0)
+    reach = F.least(F.size(own) - F.array_position(own, first), F.size(block) - F.array_position(block, first))
+    shared = F.size(F.array_intersect(block, own))
+    fits = (F.size(block) >= least) & (F.size(common) > 0) & (reach + 1 >= least) & (shared >= least)
+    return F.when(fits & has_all(block, template["needed"]), shared / F.size(own)).otherwise(0.0)
+
+
+def has_all(words: Column, needed: Column) -> Column:
+    return F.size(F.array_intersect(words, needed)) == F.size(needed)
+
+
+def best_share(template: Column, order: list[str]) -> Column:
+    """The largest share of a template's words in any block of a document, zero without a match.
+
+    A block that starts elsewhere holds no more of them than the one from its first template word on.
+    """
+
+    def share(start: Column) -> Column:
+        window = F.slice("words", start, template["block_words"])
+        other = F.array_min(F.filter(F.transform(template["barred"], lambda w: F.array_position(window, w)), lambda at: at > 0))
+        block = F.slice(window, 1, F.coalesce(other - 1, F.size(window)).cast("int"))
+        return containment(F.array_intersect(literal(order), block), template)
+
+    starts = F.filter(F.transform("words", lambda w, i: F.when(F.array_contains(template["own"], w), i + 1)), lambda i: i.isNotNull())
+    return F.array_max(F.transform(starts, share))
 
 
 def scan(
@@ -212,7 +248,15 @@ def scan(
         starts.append(F.when(here.isNotNull(), word_count(F.element_at(here, 1))))
         ends.append(F.col("n_words") - word_count(F.element_at(here, -1)) - len(phrase.split()))
         base.append(F.when(here.isNotNull(), F.lit(label)))
-    matches = F.array(*(F.struct(F.lit(t.label).alias("label"), best_share(t, order, threshold).alias("share")) for t in templates))
+    rows, index = template_rows(templates, order, threshold)
+    numbers = F.array_distinct(F.flatten(F.transform(F.array_intersect(F.map_keys(index), "known"), lambda w: index[w])))
+    # Whole documents that lack too many of the words, or one that is needed, have no such block.
+    possible = F.filter(
+        F.transform(numbers, lambda k: F.get(rows, k)),
+        lambda t: (F.size(F.array_intersect("known", t["own"])) >= t["least"]) & has_all(F.col("known"), t["needed"]),
+    )
+    placed = placed.withColumn("possible", possible)
+    matches = F.transform("possible", lambda t: F.struct(t["label"].alias("label"), best_share(t, order).alias("share")))
     placed = placed.withColumn("matches", F.filter(matches, lambda m: m["share"] > 0))
     found = F.coalesce(F.col("matches.label"), F.array().cast("array<string>"))
     named = F.array_compact(F.array(*base))
@@ -228,25 +272,6 @@ def scan(
     )
 
 
-def best_share(template: Template, order: list[str], threshold: float) -> Column:
-    """The largest share of a template's words in any block of a document, zero without a match.
-
-    Blocks are built only where the document as a whole has enough of the words. A block that
-    starts elsewhere holds no more of them than the one from its first template word on.
-    """
-    own, needed, barred = ([w for w in order if w in part.split()] for part in template[1:2] + template[3:])
-    has_needed = lambda words: F.size(F.array_intersect(words, literal(needed))) == len(needed)
-    starts = F.array_compact(F.transform("words", lambda w, i: F.when(w.isin(own), i + 1)))
-    blocks = F.transform(starts, lambda i: F.array_intersect(literal(order), F.slice("words", i, template.block_words)))
-
-    def share(block: Column) -> Column:
-        fits = has_needed(block) & ~F.arrays_overlap(block, literal(barred))
-        return F.when(fits, containment(block, own, threshold)).otherwise(0.0)
-
-    possible = (F.size(F.array_intersect("known", literal(own))) >= math.ceil(threshold * len(own))) & has_needed(F.col("known"))
-    return F.when(possible, F.array_max(F.transform(blocks, share))).otherwise(0.0)
-
-
 def word_count(line: Column) -> Column:
     """Words of a part of a line in which every word has one blank on each side."""
     return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) - 1
