@@ -148,15 +148,36 @@ def test_binomial_tail_is_exact(spark):
         assert p == pytest.approx(sum(comb(n, i) * 0.02**i * 0.98 ** (n - i) for i in range(k + 1)), rel=1e-9)
 
 
-def test_certified_rules_spare_good_documents(spark):
-    """Made up: good texts with few symbols, junk with many; the cutoff must part them."""
-    rows = [(i, "word " * 3 + "plain text here " * 4 + ("### $$$ %%% " * 4 if i % 5 == 0 else ""), "x") for i in range(4000)]
+def test_certified_rules_reject_junk_and_spare_good_documents(spark):
+    """Made up: good texts with few symbols, some with more, and junk full of them."""
+    from math import comb
+
+    rng = random.Random(6)
+    words = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(500)]
+    marks = lambda i: 20 if i % 5 == 0 else 4 if i % 301 == 1 else 2 if i % 40 == 1 else 0
+    rows = [(i, " ".join(rng.sample(words, 20) + [f"#{k}$" for k in range(marks(i))]), "x" if i % 3 else None) for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     labels = docs.select("doc_id", (F.col("doc_id") % 5 != 0).cast("int").alias("quality"))
-    rules = quality.certified_cutoffs(quality.text_statistics(docs.where("doc_id % 5 != 0"), "lang"), "lang").collect()
-    assert "symbol_share" in {r.rule for r in rules}
-    kept = quality.judged(docs.withColumn("text", F.regexp_replace("text", "plain text here ", "")), labels.limit(0)).where("kept").count()
-    assert kept <= 4000
+    good = quality.text_statistics(docs.where("doc_id % 5 != 0"), "lang")
+    found = {(r.stratum, r.rule): r.cutoff for r in quality.certified_cutoffs(good, "lang").collect()}
+
+    # The same by plain arithmetic: from the loosest cutoff on, up to the first that fails.
+    expected, share, level = {}, 0.02 / len(quality.CUTOFFS), 0.05 / (2 * len(quality.CUTOFFS))
+    measured = good.select("lang", *[m.alias(rule) for rule, m in quality.measures().items()]).collect()
+    for stratum in ("x", None):
+        own = [r for r in measured if r.lang == stratum]
+        for rule, cutoffs in quality.CUTOFFS.items():
+            for cutoff in sorted(cutoffs, reverse=True):
+                k, n = sum((r[rule] or 0) > cutoff for r in own), len(own)
+                if k > share * n or sum(comb(n, i) * share**i * (1 - share) ** (n - i) for i in range(k + 1)) > level:
+                    break
+                expected[stratum, rule] = cutoff
+    assert found == expected and len({c for (_, rule), c in found.items() if rule == "symbol_share"}) >= 1
+
+    verdicts = quality.judged(docs, labels).collect()
+    assert not any(r.base_failed for r in verdicts)
+    assert not any(r.kept for r in verdicts if r.doc_id % 5 == 0)
+    assert sum(r.kept for r in verdicts if r.doc_id % 5) >= 0.98 * 3200
 
 
 def brute_fingerprint(text: str | None) -> int:

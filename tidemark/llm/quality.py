@@ -127,9 +127,11 @@ def certified_cutoffs(
 ) -> DataFrame:
     """``(stratum, rule, cutoff)`` for every rule with a certified cutoff in a stratum.
 
-    ``good`` has the text statistics of labelled good documents. Strata are tested with all
-    rules and cutoffs at once (Bonferroni), so all results hold together with probability
-    ``1 - error``. A stratum with too few labels for a rule gets no cutoff for it.
+    ``good`` has the text statistics of labelled good documents. The cutoffs of a rule are tested
+    from the loosest to the strictest, up to the first that fails, which needs no correction for
+    their number. All strata and rules are corrected for (Bonferroni), so all results hold
+    together with probability ``1 - error``. A stratum with too few labels for a rule gets no
+    cutoff for it.
     """
     tests = F.explode(
         F.array(
@@ -146,10 +148,13 @@ def certified_cutoffs(
         .agg(F.count("*").alias("docs"), F.sum("t.rejected").alias("rejected"))
     )
     # One row per stratum, rule and cutoff: few enough for a single window.
-    counted = counted.withColumn("tests", F.count("*").over(Window.partitionBy()))
+    in_turn = Window.partitionBy("stratum", "rule").orderBy(F.desc("cutoff"))
+    counted = counted.withColumn("turn", F.row_number().over(in_turn))
+    counted = counted.withColumn("tests", F.count(F.when(F.col("turn") == 1, 1)).over(Window.partitionBy()))
     per_rule = allowed_share / len(cutoffs)
     tail = F.when(F.col("rejected") <= per_rule * F.col("docs"), binomial_tail(F.col("rejected"), F.col("docs"), per_rule))
-    passed = counted.where(tail <= error / F.col("tests"))
+    certain = F.coalesce(tail <= error / F.col("tests"), F.lit(False))
+    passed = counted.withColumn("certain", certain).withColumn("so_far", F.min("certain").over(in_turn)).where("so_far")
     return passed.groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff"))
 
 
