@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same, sql_text
-from tidemark.plans import audit_jobs, feed_history, feed_jobs, landing_jobs, pipeline, registry, replay
+from tidemark.plans import audit_jobs, feed_history, feed_jobs, landing_jobs, pipeline, registry, replay, snapshots
 
 CASES = [
     (feed_jobs.latest_with_ties, "top_changes_with_ties"),
@@ -32,6 +32,8 @@ CASES = [
     (feed_jobs.bronze_silver_key_reconcile, "feed_silver_key_status"),
     (feed_history.scd2_merge_pending_versions, "history_patch_after_60"),
     (feed_history.compact_feed_history, "feed_compacted_through_60"),
+    (snapshots.silver_change_feed, "silver_row_changes"),
+    (snapshots.expire_old_snapshots, "snapshot_retention"),
     (registry.registry_validation, "registry_verdicts"),
     (registry.run_flag_filter, "runnable_flows"),
     (audit_jobs.flow_run_durations, "audit_flow_durations"),

@@ -48,6 +48,10 @@ class LakeFS:
         """Create an empty marker file."""
         self._fs(path).create(self._Path(path), True).close()
 
+    def delete(self, path: str) -> None:
+        """Delete a folder with its files. Only for folders that the caller has written."""
+        self._fs(path).delete(self._Path(path), True)
+
     def version_numbers(self, table_path: str) -> list[int]:
         """Every change-feed version folder, complete or not (a number is never reused)."""
         base = f"{table_path}/{CHANGES}"
