@@ -315,18 +315,42 @@ def test_conversations_read_back(spark, monkeypatch, part_chars):
     assert {r.conv_id: tuple(r)[1:5] for r in found} == expected
 
 
-def test_audit_finds_exactly_the_damage(spark, monkeypatch):
+@pytest.fixture
+def pages(spark, monkeypatch):
+    """Made up: 400 short pages, one of them ten times more, and one without any value."""
     monkeypatch.setattr(warc, "RANGE_BYTES", 2_000)
-    pages = spark.range(400).select(F.col("id").alias("page_id"), F.concat(F.lit("http://x/"), "id").alias("url"), F.repeat(F.lit("p"), 50).alias("html"))
-    pages = pages.union(spark.createDataFrame([(None, None, None)], "page_id long, url string, html string"))
-    ours = warc.archive(pages)
-    # Damage made on purpose.
-    theirs = ours.where("page_id is null or page_id != 7").withColumn(
-        "record", F.when(F.col("page_id").isin(3, 250), F.lit("broken").cast("binary")).otherwise(F.col("record"))
-    )
-    assert {(r.page_id, r.status) for r in warc.audit(ours, theirs).collect()} == {(3, "changed"), (250, "changed"), (7, "missing")}
-    assert {(r.page_id, r.status) for r in warc.audit(theirs, ours).collect()} == {(3, "changed"), (250, "changed"), (7, "extra")}
-    assert warc.audit(ours, ours).count() == 0
+    monkeypatch.setattr(warc, "FILE_BYTES", 50_000)
+    rows = spark.range(400).select(F.col("id").alias("page_id"), F.concat(F.lit("http://x/"), "id").alias("url"), F.repeat(F.lit("p"), 50).alias("html"))
+    rows = rows.union(spark.createDataFrame([(None, None, None)], "page_id long, url string, html string"))
+    return rows.union(rows.where("page_id = 11").crossJoin(spark.range(10)).drop("id"))
+
+
+def test_audit_finds_exactly_the_damage(pages):
+    ours = warc.records(pages)
+    files = warc.file_count(ours)
+    # Damage made on purpose; shortened and lost records move those behind them.
+    damaged = F.when(F.col("page_id").isin(3, 250), F.lit("broken").cast("binary")).otherwise(F.col("record"))
+    theirs = ours.where("page_id is null or page_id != 7").withColumn("record", damaged)
+    a, b = warc.index(ours, files), warc.index(theirs, files)
+    found = lambda x, y: sorted((r.page_id, r.status, r.copies) for r in warc.audit(x, y).collect())
+    assert files > 1
+    assert found(a, b) == [(3, "changed", 1), (7, "missing", 1), (250, "changed", 1)]
+    assert found(b, a) == [(3, "changed", 1), (7, "extra", 1), (250, "changed", 1)]
+    assert found(a, a) == []
+    # An archive made anew without one page, and one with a single copy of the repeated page.
+    assert found(a, warc.index(warc.records(pages.where("page_id is null or page_id != 0")), files)) == [(0, "missing", 1)]
+    once = found(a, warc.index(warc.records(pages.distinct()), files))
+    assert {r[:2] for r in once} == {(11, "missing")} and sum(r[2] for r in once) == 10
+
+
+def test_records_fill_their_files_without_gaps(pages):
+    rows = sorted(warc.archive(pages).collect(), key=lambda r: (r.file, r.offset))
+    assert sum(r.copies for r in rows) == pages.count()
+    end: dict[int, int] = {}
+    for r in rows:
+        assert r.offset == end.get(r.file, 0)
+        assert r.copies == 1 or r.copies * len(r.record) <= 2_000
+        end[r.file] = r.offset + r.copies * len(r.record)
 
 
 def test_language_held_out_accuracy(spark, sf_small):
@@ -367,5 +391,6 @@ def test_empty_tables(spark, documents):
     model = language.fit(none)
     assert {r.p for r in documents.select(language.predictor(documents, model)("text")["lang"].alias("p")).collect()} == {"und"}
     pages = spark.createDataFrame([], "page_id long, url string, html string")
-    assert warc.audit(warc.archive(pages), warc.archive(pages)).count() == 0
+    none = warc.index(warc.records(pages), warc.file_count(warc.records(pages)))
+    assert warc.audit(none, none).count() == warc.archive(pages).count() == 0
     assert chat.read_back(chat.formatted(spark.createDataFrame([], "conv_id long, turn long, role string, text string"))).count() == 0

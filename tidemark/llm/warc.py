@@ -1,9 +1,12 @@
 """WARC records of web pages, and a Merkle audit of two copies of an archive.
 
-Each record has a digest. Records are grouped by ranges of their offset in a file, ranges by
-larger ranges, up to the whole file, and every node's digest covers those below. The audit
-compares the file digests of two copies and follows only branches that differ, down to the
-records that were changed, lost or added.
+An index tells where the records of each file lie, with their digests. Entries are grouped by
+ranges of their offset, ranges by larger ranges, up to the whole file, and every node's digest
+covers those below. The audit compares the file digests of two copies and follows only branches
+that differ. Inside the differing ranges it aligns records by page, since a lost or shortened
+record moves all that follow it.
+
+Indexes are made from lengths and digests alone; record bodies are never shuffled for an audit.
 """
 
 from __future__ import annotations
@@ -31,69 +34,118 @@ def record_bytes(url: Column, body: Column, key: Column, date: str) -> Column:
     return F.concat(head.cast("binary"), body.cast("binary"), F.lit("\r\n\r\n").cast("binary"))
 
 
-def archive(pages: DataFrame, date: str = "2026-01-01T00:00:00Z") -> DataFrame:
-    """``(page_id, file, offset, record)``: pages as records of WARC files of bounded size.
-
-    Pages are dealt to files by hash and ordered by URL and page_id within a file. Null URLs
-    and pages are empty; repeated rows give repeated records.
-    """
+def records(pages: DataFrame, date: str = "2026-01-01T00:00:00Z") -> DataFrame:
+    """``(page_id, url, key, record)``: one WARC record per page. Null URLs and pages are empty."""
     text = lambda name: F.coalesce(F.col(name).cast("string"), F.lit(""))
     rows = plain(pages, "page_id", "url", "html").select("page_id", text("url").alias("url"), text("html").alias("html"))
-    size = rows.agg(F.sum(F.octet_length("url") + F.octet_length("html") + 300)).first()[0] or 0
-    key = F.sha2(F.concat_ws("\n", F.col("page_id").cast("string"), "url", "html"), 256)
-    rows = rows.withColumn("key", key).withColumn("record", record_bytes(F.col("url"), F.col("html"), F.col("key"), date))
-    rows = rows.withColumn("file", F.pmod(F.xxhash64("key"), F.lit(1 + size // FILE_BYTES)))
-    before = Window.partitionBy("file").orderBy("url", "page_id", "key").rowsBetween(Window.unboundedPreceding, -1)
-    offset = F.coalesce(F.sum(F.octet_length("record")).over(before), F.lit(0))
-    return rows.select("page_id", "file", offset.cast("long").alias("offset"), "record")
+    rows = rows.withColumn("key", F.sha2(F.concat_ws("\n", F.col("page_id").cast("string"), "url", "html"), 256))
+    return rows.select("page_id", "url", "key", record_bytes(F.col("url"), F.col("html"), F.col("key"), date).alias("record"))
+
 
+def file_count(records: DataFrame) -> int:
+    """How many files keep each near ``FILE_BYTES``."""
+    return 1 + (records.agg(F.sum(F.octet_length("record").cast("long"))).first()[0] or 0) // FILE_BYTES
 
-def leaves(records: DataFrame) -> DataFrame:
-    return records.select("page_id", "file", "offset", F.sha2("record", 256).alias("digest"))
+
+def index(records: DataFrame, files: int) -> DataFrame:
+    """``(page_id, key, file, offset, length, copies, digest)``: where the records lie in ``files`` files.
+
+    Records are dealt to files by hash and ordered by URL and page_id within a file. Equal records
+    lie in runs of ``copies`` that fill at most one range, and the runs are dealt to files too, so
+    that no file grows with the number of repeated rows.
+    """
+    length = F.octet_length("record").cast("long")
+    each = records.select("page_id", "url", "key", length.alias("length"), F.sha2("record", 256).alias("digest"))
+    equal = each.groupBy(*each.columns).agg(F.count("*").alias("n"))
+    most = F.greatest(F.lit(1).cast("long"), F.floor(F.lit(RANGE_BYTES) / F.col("length")))
+    runs = equal.withColumn("most", most).withColumn("run", F.explode(F.expr("sequence(0, (n - 1) div most)")))
+    runs = runs.withColumn("copies", F.least("most", F.col("n") - F.col("run") * F.col("most")))
+    runs = runs.withColumn("file", F.pmod(F.xxhash64("key", "run"), F.lit(files)))
+    before = Window.partitionBy("file").orderBy("url", "page_id", "key", "digest", "run").rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.coalesce(F.sum(F.col("length") * F.col("copies")).over(before), F.lit(0).cast("long"))
+    return runs.select("page_id", "key", "file", offset.alias("offset"), "length", "copies", "digest")
+
+
+def archive(pages: DataFrame) -> DataFrame:
+    """``(page_id, file, offset, copies, record)``: the content of every file of an archive of pages.
+
+    ``copies`` equal records follow each other from ``offset`` on.
+    """
+    rows = records(pages)
+    bodies = rows.groupBy("key").agg(F.any_value("record").alias("record"))
+    return index(rows, file_count(rows)).join(bodies, "key").select("page_id", "file", "offset", "copies", "record")
 
 
 def range_nodes(below: DataFrame, span: int) -> DataFrame:
     """One node per range of ``span`` bytes, with the digest of the entries in it, in order."""
     entries = F.array_sort(F.collect_list(F.struct("offset", "digest")))
     listed = F.array_join(F.transform(entries, lambda e: F.concat_ws(":", e["offset"].cast("string"), e["digest"])), "\n")
-    start = F.col("offset") - F.pmod("offset", F.lit(span))
-    return below.groupBy("file", start.alias("start")).agg(F.sha2(listed, 256).alias("digest")).withColumnRenamed("start", "offset")
+    return below.groupBy("file", range_start(span).alias("start")).agg(F.sha2(listed, 256).alias("digest")).withColumnRenamed("start", "offset")
+
 
+def range_start(span: int) -> Column:
+    return F.col("offset") - F.pmod("offset", F.lit(span))
 
-def tree(records: DataFrame, height: int) -> list[DataFrame]:
-    """Node tables from the records up to one node per file; each is written once."""
-    levels = [stored(leaves(records), "leaves")]
+
+def tree(entries: DataFrame, height: int) -> list[DataFrame]:
+    """Node tables from the smallest ranges up to one node per file; each is written once."""
+    nodes = entries.select("file", "offset", F.concat_ws("*", "digest", F.col("copies").cast("string")).alias("digest"))
+    levels = []
     for k in range(height):
-        levels.append(stored(range_nodes(levels[-1], RANGE_BYTES * FAN_OUT**k), "nodes"))
+        nodes = stored(range_nodes(nodes, RANGE_BYTES * FAN_OUT**k), "nodes")
+        levels.append(nodes)
     return levels
 
 
+def within(below: DataFrame, ranges: DataFrame, span: int) -> DataFrame:
+    """Nodes or entries that lie in the given ranges of ``span`` bytes."""
+    parents = ranges.select(F.col("file").alias("its_file"), F.col("offset").alias("start"))
+    return below.join(parents, (F.col("file") == F.col("its_file")) & (range_start(span) == F.col("start")), "left_semi")
+
+
 def differing(ours: DataFrame, theirs: DataFrame) -> DataFrame:
-    """Nodes whose digest differs, or that only one copy has."""
+    """File and offset of nodes whose digest differs, or that only one copy has."""
     a, b = ours.alias("a"), theirs.alias("b")
     joined = a.join(b, ["file", "offset"], "full")
-    return joined.where(~F.col("a.digest").eqNullSafe(F.col("b.digest")))
+    return joined.where(~F.col("a.digest").eqNullSafe(F.col("b.digest"))).select("file", "offset")
 
 
 def audit(ours: DataFrame, theirs: DataFrame) -> DataFrame:
-    """``(file, offset, page_id, status)`` of every record that differs between two copies.
+    """``(file, offset, page_id, status, copies)`` of the records that differ between two copies.
 
-    Both tables have page_id, file, offset and record, as ``archive`` gives them. Status is
-    ``changed``, ``missing`` (only the first copy has a record there) or ``extra``. Equal
-    copies, and two empty ones, give no rows.
+    Both are tables as ``index`` gives them, for the same number of files. Status is ``changed``,
+    ``missing`` (only the first copy has the record) or ``extra``; ``copies`` tells how many records
+    of the page it concerns, and ``offset`` where the first of them lies, in the first copy if it
+    has one. Records that only moved within a file are no difference. Equal copies, and two empty
+    ones, give no rows.
     """
+    ours, theirs = stored(ours, "index"), stored(theirs, "index")
     last = ours.select("offset").union(theirs.select("offset")).agg(F.max("offset")).first()[0] or 0
     height = 1
     while RANGE_BYTES * FAN_OUT ** (height - 1) <= last:
         height += 1
     left, right = tree(ours, height), tree(theirs, height)
-    wrong = differing(left[height], right[height]).select("file", "offset")
-    for k in range(height - 1, -1, -1):
-        span = RANGE_BYTES * FAN_OUT**k
-        parents = wrong.select(F.col("file").alias("its_file"), F.col("offset").alias("start"))
-        inside = (F.col("file") == F.col("its_file")) & (F.col("offset") - F.pmod("offset", F.lit(span)) == F.col("start"))
-        found = differing(*(side[k].join(parents, inside, "left_semi") for side in (left, right)))
-        if k:
-            wrong = stored(found.select("file", "offset"), "wrong")
-    status = F.when(F.col("b.digest").isNull(), "missing").when(F.col("a.digest").isNull(), "extra").otherwise("changed")
-    return found.select("file", "offset", F.coalesce("a.page_id", "b.page_id").alias("page_id"), status.alias("status"))
+    wrong = stored(differing(left[-1], right[-1]), "wrong")
+    for k in range(height - 2, -1, -1):
+        span = RANGE_BYTES * FAN_OUT ** (k + 1)
+        wrong = stored(differing(*(within(side[k], wrong, span) for side in (left, right))), "wrong")
+    return unmatched(*(within(side, wrong, RANGE_BYTES) for side in (ours, theirs)))
+
+
+def unmatched(ours: DataFrame, theirs: DataFrame) -> DataFrame:
+    """What is left of two lists of records after equal ones of the same page cancel out."""
+    side = lambda rows, sign: rows.select("file", "page_id", "digest", "offset", (F.col("copies") * sign).alias("copies"))
+    left = side(ours, 1).union(side(theirs, -1)).groupBy("file", "page_id", "digest").agg(
+        F.sum("copies").alias("n"),
+        F.min(F.when(F.col("copies") > 0, F.col("offset"))).alias("ours"),
+        F.min(F.when(F.col("copies") < 0, F.col("offset"))).alias("theirs"),
+    )
+    total = lambda n: F.sum(F.greatest(n, F.lit(0)))
+    pages = left.where("n != 0").groupBy("file", "page_id").agg(
+        total(F.col("n")).alias("lost"), total(-F.col("n")).alias("new"),
+        F.coalesce(F.min(F.when(F.col("n") > 0, F.col("ours"))), F.min("theirs")).alias("offset"),
+    )
+    both = F.least("lost", "new")
+    kinds = (("changed", both), ("missing", F.col("lost") - both), ("extra", F.col("new") - both))
+    found = F.explode(F.array(*(F.struct(F.lit(k).alias("status"), n.alias("copies")) for k, n in kinds)))
+    return pages.select("file", "offset", "page_id", found.alias("found")).select("file", "offset", "page_id", "found.*").where("copies > 0")
