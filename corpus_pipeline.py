@@ -16,8 +16,19 @@ from tidemark.llm.storage import stored
 from tidemark.sources.tables import read_table
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """doc_id, text, and all other columns inside one, so that no name can clash with a stage's own."""
+    others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")))
+    return docs.select("doc_id", "text", others.alias("others"))
+
+
+def unpacked(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again, in their order."""
+    return found.select(*(F.col(c) if c in ("doc_id", "text") else F.col(f"others.`{c}`") for c in docs.columns))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents that the toxicity chain does not reject."""
+    """Documents that the toxicity chain does not reject; null texts count as empty."""
     predict = toxicity.predictor(docs, jobs.toxicity_model(spark, docs, base_dir))
     return docs.where(predict("text")["toxic"] < jobs.TOXIC_FROM)
 
@@ -41,10 +52,10 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str)
 
     A character of which some bytes went is left out. ``n_chars`` follows the new text.
     """
-    found = suffix_dedup.without_repeats(docs)
+    found = suffix_dedup.without_repeats(packed(docs))
     decoded = F.pandas_udf(whole_characters, "string")(F.when(F.col("kept.spans") > 0, F.col("kept.bytes")))
     text = F.when(F.col("kept.spans") > 0, decoded).otherwise(F.col("text"))
-    return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return unpacked(found.withColumn("text", text), docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def whole_characters(parts: pd.Series) -> pd.Series:
@@ -52,9 +63,9 @@ def whole_characters(parts: pd.Series) -> pd.Series:
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents of which benchmark passages make up less than a twentieth."""
-    found = decontamination.with_overlap(docs, read_table(spark, base_dir, "benchmark"), "overlap")
-    return found.where(~decontamination.is_contaminated("overlap")).select(docs.columns)
+    """Documents of which benchmark passages make up less than a twentieth; null texts have no words."""
+    found = decontamination.with_overlap(packed(docs), read_table(spark, base_dir, "benchmark"), "overlap")
+    return unpacked(found.where(~decontamination.is_contaminated("overlap")), docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
