@@ -194,7 +194,7 @@ def stored_change_feed(h: History) -> DataFrame:
 def store_flow_tables(h: History, rows: DataFrame, layer: str) -> DataFrame:
     """Write a layer's tables of all flows in one pass, register each, and read them back.
 
-    ``layer`` is bronze, silver or quarantine; ``rows`` carry their flow. Each flow's table gets a folder of its own, and the catalog points
+    ``layer`` is bronze, silver, quarantine or history; ``rows`` carry their flow. Each flow's table gets a folder of its own, and the catalog points
     there once all are complete, so the tables that a plan reads are never overwritten.
     """
     path = fresh_dir(h.spark, layer)
@@ -204,7 +204,8 @@ def store_flow_tables(h: History, rows: DataFrame, layer: str) -> DataFrame:
     for i, flow in enumerate(h.flows):
         if f"{FLOW}={i}" in written:
             raw = f"{flow.raw_target_schema}.{flow.raw_target_table}".lower()
-            name = {"silver": flow.silver_table, "bronze": raw, "quarantine": f"{raw}_rejected"}[layer]
+            names = {"silver": flow.silver_table, "bronze": raw, "quarantine": f"{raw}_rejected", "history": f"{flow.silver_table}_deliveries"}
+            name = names[layer]
             ensure_database(h.spark, name.split(".")[0])
             publish_table(h.spark, name, schema, f"{path}/{FLOW}={i}")
     return h.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
