@@ -93,3 +93,15 @@ def test_frequent_keys_survive_any_merging():
 
 def test_no_documents(spark):
     assert phrases.collocations(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_only_frequent_keys_pass_the_filter():
+    """Rare n-grams set no bits, so that the filter stays sparse however many there are."""
+    import pyarrow as pa
+
+    text = "a b c. " * 10 + " ".join(f"w{i}" for i in range(3000))
+    batch = pa.RecordBatch.from_arrays([pa.array(["en"]), pa.array([text])], names=["lang", "text"])
+    counters = pa.Table.from_batches(phrases.summaries(1)(iter([batch])))
+    assert counters["keys"].null_count == 1 and counters["mass"][0].as_py() == 30 + 20 + 10 + 3 * 3000 - 3
+    found = list(phrases.survivors(10, 1 << 20)(iter(counters.to_batches())))
+    assert sum(b.bit_count() for b in found[0]["bits"][0].as_py()) <= 6 * len(phrases.SLOT_FACTORS)

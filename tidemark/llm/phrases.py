@@ -1,10 +1,11 @@
 """Phrases whose words stand together far more often than alone, by language.
 
-A corpus has too many different n-grams to count them all, and most are rare. The first pass
-keeps a Misra-Gries summary for each hash partition of the n-grams: counters that merge by
-addition, and from which, when there are too many, as much is taken as removes the smallest. A
-partition may hold more counters than its n-grams divided by the threshold, so every n-gram that is
-frequent enough keeps one. The second pass counts the n-grams that have a counter exactly.
+A corpus has too many different n-grams to count them all as text, and most are rare. The first pass
+counts their hashes in small hash partitions. Should one partition hold too many, it keeps a
+Misra-Gries summary: counters that merge by addition, and from which, when there are too many, as
+much is taken as removes the smallest. It may hold more counters than its n-grams divided by the
+threshold, so every n-gram that is frequent enough keeps one. The second pass counts the n-grams
+whose hashes are frequent exactly.
 """
 
 from __future__ import annotations
@@ -27,17 +28,20 @@ BREAKS, BREAK = b".,;:!?\n\x0b\x0c\r", b"\xff"
 CHARACTERS = bytes(BREAK[0] if c in BREAKS else c + 32 if 65 <= c <= 90 else c for c in range(256))
 SPACED_BREAK = b" " + BREAK + b" "
 # Bytes of text whose n-grams are counted at a time; the numbers of its words fit into ID_BITS bits.
-TEXT_AT_ONCE = 3_000_000
+TEXT_AT_ONCE = 1_500_000
 ID_BITS = 21
 # N-grams that a task collects before it sends their counts on.
-SUMMARY_SIZE = 2_000_000
+SUMMARY_SIZE = 1_000_000
 # Counters in a row at most, since Spark hands rows to Python by the thousand.
-ROW_COUNTERS = 512
-# Text for each hash partition.
-PARTITION_BYTES = 128 * 1024 * 1024
-# Bits that tell which n-grams have a counter. Their number is fixed, whatever the corpus; n-grams
-# that share a bit are counted too, and dropped afterwards.
-FILTER_BITS = 1 << 28
+ROW_COUNTERS = 256
+# Text for each hash partition, and the counters that one may always hold.
+PARTITION_BYTES = 4 * 1024 * 1024
+PARTITION_COUNTERS = 3_000_000
+# Bits that tell which n-grams are frequent. Their number is fixed, whatever the corpus; n-grams
+# that share all their bits with others are counted too, and dropped afterwards.
+FILTER_BITS = 1 << 27
+# Odd factors that give a key its bits in the filter.
+SLOT_FACTORS = (1, 0x9E3779B1, 0x85EBCA77)
 
 
 class Grams:
@@ -136,13 +140,18 @@ def partition_of(hashes: np.ndarray, partitions: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(partitions) >> np.uint64(32)).astype(np.int64)
 
 
-def slot_of(keys: np.ndarray, slots: int) -> np.ndarray:
-    """The bit of a partition's filter that stands for a key of 32 bits."""
-    return (keys.astype(np.uint64) * np.uint64(slots) >> np.uint64(32)).astype(np.int64)
+def slots_of(keys: np.ndarray, slots: int) -> Iterator[np.ndarray]:
+    """The bits of a partition's filter that stand for keys of 32 bits, one bit of each key at a time."""
+    for factor in SLOT_FACTORS:
+        mixed = keys.astype(np.uint64) * np.uint64(factor) & np.uint64(0xFFFFFFFF)
+        yield (mixed * np.uint64(slots) >> np.uint64(32)).astype(np.int64)
 
 
 def summaries(partitions: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """N-gram counters of a task's texts: rows of 32-bit keys and counts for each hash partition."""
+    """N-gram counters of a task's texts: rows of 32-bit keys and counts for each hash partition.
+
+    Rows without keys tell how many n-grams the others hold.
+    """
 
     def emit(hashes: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
         keys, sums = summed(np.concatenate(hashes), np.concatenate(counts))
@@ -155,8 +164,11 @@ def summaries(partitions: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
             pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets, pa.py_buffer(values.astype(np.uint32))])
             for values in (keys & np.uint64(0xFFFFFFFF), np.minimum(sums, 0xFFFFFFFF))
         ]
+        first = np.flatnonzero(np.r_[True, parts[1:] != parts[:-1]])
+        masses, none = np.add.reduceat(sums, first), pa.nulls(len(first), pa.binary())
+        columns = [np.r_[parts[first], parts[starts]], np.r_[masses, np.zeros(len(starts), np.int64)]]
         return pa.RecordBatch.from_arrays(
-            [pa.array(parts[starts]), pa.array(np.add.reduceat(sums, starts)), *packed], names=["part", "mass", "keys", "counts"]
+            [*map(pa.array, columns), *(pa.concat_arrays([none, p]) for p in packed)], names=["part", "mass", "keys", "counts"]
         )
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,29 +188,38 @@ def summaries(partitions: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
 
 
 def survivors(threshold: int, slots: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Merge the summaries of each partition; returns the bits of the keys that keep a counter."""
+    """Add up the counters of each partition; returns the bits of the keys that may be frequent.
+
+    Rows come by partition, those without keys first.
+    """
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, capacity, waiting = None, 0, 0
+        now, mass, waiting = None, 0, 0
         keys, counts = [], []
 
         def fold() -> None:
-            state = merged(np.concatenate(keys), np.concatenate(counts), capacity)
+            state = merged(np.concatenate(keys), np.concatenate(counts), max(mass // threshold + 1, PARTITION_COUNTERS))
             keys[:], counts[:] = [state[0]], [state[1]]
 
         def bits() -> pa.RecordBatch:
             fold()
+            # Counts are exact unless counters had to go.
+            frequent = keys[0][counts[0] >= threshold] if counts[0].sum() == mass else keys[0]
             flags = np.zeros(slots, bool)
-            flags[slot_of(keys[0], slots)] = True
+            for slot in slots_of(frequent, slots):
+                flags[slot] = True
             return pa.RecordBatch.from_arrays([pa.array([now]), pa.array([np.packbits(flags).tobytes()])], names=["part", "bits"])
 
         for batch in batches:
-            for part, mass, some_keys, some_counts in zip(*(c.to_pylist() for c in batch.columns)):
+            for part, some_mass, some_keys, some_counts in zip(*(c.to_pylist() for c in batch.columns)):
                 if part != now:
                     if now is not None:
                         yield bits()
-                    now, capacity, waiting = part, mass // threshold + 1, 0
+                    now, mass, waiting = part, 0, 0
                     keys, counts = [], []
+                if some_keys is None:
+                    mass += some_mass
+                    continue
                 keys.append(np.frombuffer(some_keys, np.uint32))
                 counts.append(np.frombuffer(some_counts, np.uint32).astype(np.int64))
                 waiting += len(keys[-1])
@@ -220,9 +241,8 @@ def frequent_phrases(documents: DataFrame, threshold: int) -> DataFrame:
     partitions = max(size // PARTITION_BYTES + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     slots = max(FILTER_BITS // partitions // 8, 1) * 8
 
-    counters = stored(texts.mapInArrow(summaries(partitions), "part long, mass long, keys binary, counts binary"), "summaries")
-    mass = counters.groupBy("part").agg(F.sum("mass").alias("mass"))
-    placed = counters.drop("mass").join(mass, "part").select("part", "mass", "keys", "counts").repartition("part").sortWithinPartitions("part")
+    counters = texts.mapInArrow(summaries(partitions), "part long, mass long, keys binary, counts binary")
+    placed = counters.repartition("part").sortWithinPartitions("part", F.col("keys").isNotNull())
     known = np.zeros((partitions, slots // 8), np.uint8)
     for row in placed.mapInArrow(survivors(threshold, slots), "part long, bits binary").collect():
         known[row.part] = np.frombuffer(row.bits, np.uint8)
@@ -230,9 +250,11 @@ def frequent_phrases(documents: DataFrame, threshold: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, grams in word_stretches(batches):
-            slot = slot_of(grams.hashes & np.uint64(0xFFFFFFFF), slots)
-            byte = kept.value[partition_of(grams.hashes, partitions), slot >> 3]
-            chosen = np.flatnonzero(byte >> (7 - (slot & 7)).astype(np.uint8) & 1)
+            chosen = np.ones(len(grams.keys), bool)
+            parts = partition_of(grams.hashes, partitions)
+            for slot in slots_of(grams.hashes & np.uint64(0xFFFFFFFF), slots):
+                chosen &= (kept.value[parts, slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1).astype(bool)
+            chosen = np.flatnonzero(chosen)
             text, words = grams.phrases(chosen)
             columns = [
                 pa.concat_arrays([text, pa.array([""])]), pa.array(np.r_[words, 0].astype(np.int32)),
@@ -264,7 +286,8 @@ def collocations(documents: DataFrame, threshold: int = 10, inside_percent: int
     cuts = candidates.select("*", F.explode(F.sequence(F.lit(1), F.size("w") - 1)).alias("k")).select(
         "lang", "phrase", "a", "k", part(F.lit(1), F.col("k")).alias("first"), part(F.col("k") + 1, F.size("w")).alias("rest")
     )
-    of = lambda column, name: counts.select("lang", F.col("phrase").alias(column), F.col("count").alias(name))
+    # Never broadcast: the table of phrases grows with the corpus, and its files are much smaller than its rows.
+    of = lambda column, name: counts.select("lang", F.col("phrase").alias(column), F.col("count").alias(name)).hint("merge")
     cuts = cuts.join(of("first", "l"), ["lang", "first"]).join(of("rest", "r"), ["lang", "rest"])
     # Decimals, since products of counts may pass 64 bits.
     exact = "cast({} as decimal(15, 0))".format
