@@ -17,6 +17,11 @@ def test_feed_and_bronze_are_compared_by_digest(spark, sf_small):
     assert not [p for p in plan.splitlines() if "Aggregate [" in p and "customer_id" in p]
 
 
+def test_winners_are_joined_by_digest(spark, sf_small):
+    plan = _optimized(corrections.trace_landed_lines(spark, sf_small))
+    assert "AS winner#" in plan and "AS own#" in plan
+
+
 def test_digest_tells_where_nulls_are(spark):
     rows = spark.createDataFrame([("a", None), (None, "a"), ("a", "a"), ("", "a"), (None, None), ("a", None)], "x string, y string")
     assert rows.select(row_digest(F.col("x"), F.col("y")).alias("d")).distinct().count() == 5

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import AUDIT_COLUMNS, AUDIT_SCHEMA, BUSINESS_TIME, JOB_COLUMNS, LANDED_COLUMNS
+from tidemark.functions.columns import AUDIT_COLUMNS, AUDIT_SCHEMA, BUSINESS_TIME, JOB_COLUMNS, LANDED_COLUMNS, row_digest
 from tidemark.functions.registry_rules import DELTA_LOAD, FULL_LOAD, NO_LOAD
 from tidemark.operators.keys import anti, semi
 from tidemark.plans.audit import read_audit
@@ -191,7 +191,8 @@ def line_fates(h: History) -> DataFrame:
     compared with it by a join, so a busy key is neither sorted nor handled by a single task.
     """
     version_of = load_versions(h).select(FLOW, "run_id", "version", "__last_version")
-    lines = flow_lines(h).dropDuplicates([FLOW, "file_id", "line_no"]).join(version_of, [FLOW, "run_id"])
+    files = flow_files(h).drop("header").join(version_of, [FLOW, "run_id"])
+    lines = h.lines.join(files, "file_id").dropDuplicates([FLOW, "file_id", "line_no"])
     rows = FlowConversions(h.spark, h.flows).convert(lines)
     early = (
         F.when(F.col("version").isNull(), "unused")
@@ -204,11 +205,14 @@ def line_fates(h: History) -> DataFrame:
     rows = rows.select(FLOW, "silver_table", "file_id", "line_no", "__key", early.alias("early"), rank.alias("rank"))
     running = rows.where("early is null")
     winners = running.groupBy(FLOW, "__key").agg(F.max(F.struct("rank", (-F.col("file_id")).alias("file"))).alias("best"))
-    ranked = running.join(winners, [FLOW, "__key"])
-    current = F.col("rank").eqNullSafe(F.col("best.rank"))
+    # Lines meet their winner by a digest of the rank, so that the join moves few bytes.
+    digest = lambda rank: row_digest(*[F.col(f"{rank}.{c}") for c in ("t", "run", *rest)])
+    winners = winners.select(FLOW, "__key", digest("best.rank").alias("winner"), F.col("best.file").alias("file"))
+    ranked = running.select(FLOW, "silver_table", "file_id", "line_no", "__key", digest("rank").alias("own")).join(winners, [FLOW, "__key"])
+    current = F.col("own") == F.col("winner")
     told = ranked.select(
         "silver_table", "file_id", "line_no", F.when(current, "current").otherwise("superseded").alias("fate"),
-        F.when(~current, -F.col("best.file")).alias("current_file_id"),
+        F.when(~current, -F.col("file")).alias("current_file_id"),
     )
     others = rows.where("early is not null").select("silver_table", "file_id", "line_no", F.col("early").alias("fate"), F.lit(None).cast("long").alias("current_file_id"))
     return told.unionByName(others)
