@@ -12,6 +12,11 @@ def _optimized(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_repeated_lines_are_grouped_by_digest(spark, sf_small):
+    grouped = next(p for p in _optimized(landing_jobs.repeated_lines(spark, sf_small)).splitlines() if "Aggregate [" in p)
+    assert "customer_id" not in grouped and "category" not in grouped
+
+
 def test_feed_and_bronze_are_compared_by_digest(spark, sf_small):
     plan = _optimized(replay.feed_bronze_reconcile(spark, sf_small))
     assert not [p for p in plan.splitlines() if "Aggregate [" in p and "customer_id" in p]
