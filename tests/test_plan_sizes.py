@@ -12,6 +12,10 @@ def _optimized(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_profile_spreads_lines_evenly(spark, sf_small):
+    assert "RebalancePartitions" in _optimized(landing_jobs.source_column_profile(spark, sf_small))
+
+
 def test_repeated_lines_are_grouped_by_digest(spark, sf_small):
     grouped = next(p for p in _optimized(landing_jobs.repeated_lines(spark, sf_small)).splitlines() if "Aggregate [" in p)
     assert "customer_id" not in grouped and "category" not in grouped
