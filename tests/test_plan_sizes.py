@@ -12,6 +12,13 @@ def _optimized(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_last_versions_are_sent_to_the_batches(spark):
+    batches = spark.createDataFrame([(0, 1), (0, 3), (1, 2)], "__flow int, _commit_version int")
+    last = replay.last_versions(batches)
+    assert "strategy=broadcast" in _optimized(batches.join(last, "__flow"))
+    assert sorted(map(tuple, last.collect())) == [(0, 3), (1, 2)]
+
+
 def test_profile_spreads_lines_evenly(spark, sf_small):
     assert "RebalancePartitions" in _optimized(landing_jobs.source_column_profile(spark, sf_small))
 
