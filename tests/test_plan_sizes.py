@@ -12,6 +12,13 @@ def _optimized(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_loads_of_a_flow_are_not_gathered_to_catch_up(spark):
+    batches = spark.createDataFrame([(0, 1, "FullLoad"), (0, 2, "FullLoad")], "__flow int, __run_key int, initial_load string")
+    held = corrections.held_in_bronze(batches)
+    assert "strategy=broadcast" in _optimized(held)
+    assert [r["__run_key"] for r in held.collect()] == [2]
+
+
 def test_last_versions_are_sent_to_the_batches(spark):
     batches = spark.createDataFrame([(0, 1), (0, 3), (1, 2)], "__flow int, _commit_version int")
     last = replay.last_versions(batches)

@@ -131,7 +131,7 @@ def held_in_bronze(batches: DataFrame) -> DataFrame:
         .when(F.col("initial_load") == NO_LOAD, F.col(RUN_KEY) == F.col("__first"))
         .otherwise(True)
     )
-    return batches.join(ends, FLOW).where(keep).drop("__first", "__last")
+    return batches.join(F.broadcast(ends), FLOW).where(keep).drop("__first", "__last")
 
 
 def audit_rows(h: History, missed: DataFrame, job_runs: DataFrame) -> DataFrame:
