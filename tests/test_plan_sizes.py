@@ -12,6 +12,12 @@ def _optimized(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_history_is_not_stored_in_a_folder_per_load(spark, sf_small, monkeypatch, tmp_path):
+    monkeypatch.setattr(delivery_history, "fresh_dir", lambda *_: str(tmp_path / "deliveries"))
+    assert delivery_history.full_load_history(spark, sf_small).count() > 0
+    assert not [f for f in (tmp_path / "deliveries").iterdir() if f.is_dir()]
+
+
 def test_loads_of_a_flow_are_not_gathered_to_catch_up(spark):
     batches = spark.createDataFrame([(0, 1, "FullLoad"), (0, 2, "FullLoad")], "__flow int, __run_key int, initial_load string")
     held = corrections.held_in_bronze(batches)
