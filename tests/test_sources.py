@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import permutations
+
 from pyspark.sql import functions as F
 
 from tidemark.plans.bronze import drop_change_columns
@@ -58,3 +60,17 @@ def test_table_scan_and_change_columns(spark, tmp_path):
     df.write.mode("overwrite").saveAsTable("src_scan.t")
     assert drop_change_columns(table_scan(spark, "src_scan.t")).columns == ["k"]
     assert table_scan(spark, "src_scan.t").where(F.col("k") == 1).count() == 1
+
+
+def test_many_headers_are_read_in_one_scan(spark, tmp_path):
+    # Made-up files: the same three columns in every order.
+    orders = list(permutations(["invoice_no", "category", "price"]))
+    for i, names in enumerate(orders):
+        values = {"invoice_no": str(i), "category": "Toys", "price": f"{i}.5"}
+        _write(tmp_path / "src" / f"{i}.csv", ",".join(names) + "\n" + ",".join(values[n] for n in names) + "\n")
+    files = {",".join(names): [str(tmp_path / "src" / f"{i}.csv")] for i, names in enumerate(orders)}
+    few = read_source(spark, dict(list(files.items())[:1]), "csv", ["invoice_no", "category", "price"])
+    many = read_source(spark, files, "csv", ["invoice_no", "category", "price"])
+    scans = [df._jdf.queryExecution().optimizedPlan().toString().count("Relation [") for df in (few, many)]
+    assert scans[0] == scans[1] > 0
+    assert sorted(r[:3] for r in many.collect()) == [(str(i), "Toys", f"{i}.5") for i in range(len(orders))]
