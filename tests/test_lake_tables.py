@@ -12,6 +12,7 @@ from tidemark.functions.columns import CHANGE_COLUMNS, REGISTRY_FIELDS
 from tidemark.plans.bronze import BronzeTable
 from tidemark.plans.registry import FlowSpec
 from tidemark.plans.silver import STRICT, UPSERT, SilverTable, load_silver
+from tidemark.sources.lake import LakeFS
 
 COLUMNS = "invoice_no,customer_id,category,quantity,price,invoice_date,shopping_mall,Effective_TimeStamp"
 # Made-up sales lines: batch A has two versions of key 2.
@@ -188,3 +189,21 @@ def test_silver_follows_changed_expressions(spark, tmp_path, mode):
     doubled = (old[0], "cast(price * 2.00 as decimal(15,2)) as price", "category")
     load_silver(spark, flow(*doubled), bronze, silver)
     assert held()[0][1] == {"FullLoad": "6.28"}.get(mode, "2.50")
+
+
+def test_calls_do_not_grow_with_versions(spark, tmp_path, monkeypatch):
+    calls = []
+    exists = LakeFS.exists
+    monkeypatch.setattr(LakeFS, "exists", lambda self, path: calls.append(path) or exists(self, path))
+    found = []
+    for count in (2, 30):
+        table = BronzeTable(spark, str(tmp_path / f"t{count}"), f"many_versions.t{count}")
+        for v in range(1, count + 1):
+            table.fs.touch(f"{table.path}/changes/_commit_version={v}/_SUCCESS")
+        table.fs.touch(f"{table.path}/changes/_kinds/1_create")
+        (tmp_path / f"t{count}" / "changes" / f"_commit_version={count + 1}").mkdir()  # a load that has not ended
+        calls.clear()
+        assert table.versions() == list(range(1, count + 1)) and table.base_version() == 1
+        assert table.fs.version_numbers(table.path)[-1] == count + 1
+        found.append(len(calls))
+    assert found[0] == found[1]
