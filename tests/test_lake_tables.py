@@ -146,6 +146,21 @@ def test_second_upsert_load_reads_new_versions_only(spark, tmp_path, monkeypatch
     assert _prices(silver) == EXPECTED["DeltaLoad", UPSERT][2]
 
 
+def _jobs(spark, name: str, work) -> int:
+    """How many Spark jobs ``work`` takes."""
+    spark.sparkContext.setJobGroup(name, name)
+    work()
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+
+def test_an_append_costs_three_jobs_however_many_came_before(spark, tmp_path):
+    bronze = BronzeTable(spark, str(tmp_path / "raw"), "raw_jobs.sales_raw")
+    loads = [lambda: bronze.load(_batch(spark, BATCH_B), "DeltaLoad", batch_rows=5)] * 4
+    # The columns of the table, its change feed and its new partition.
+    assert [_jobs(spark, f"append-{k}", load) for k, load in enumerate(loads)][1:] == [3, 3, 3]
+    assert spark.table("raw_jobs.sales_raw").count() == bronze.current().count() == 20
+
+
 def test_replayed_stream_batch_is_not_loaded_twice_and_crashed_folders_stay(spark, tmp_path):
     bronze = BronzeTable(spark, str(tmp_path / "raw"), "raw_replay.sales_raw")
     first = bronze.load(_batch(spark, BATCH_A), "DeltaLoad", batch_id=0)
