@@ -161,6 +161,16 @@ def test_an_append_costs_three_jobs_however_many_came_before(spark, tmp_path):
     assert spark.table("raw_jobs.sales_raw").count() == bronze.current().count() == 20
 
 
+def test_silver_counts_rows_only_when_asked(spark, tmp_path):
+    bronze = BronzeTable(spark, str(tmp_path / "raw"), "raw_counts.sales_raw")
+    silver = SilverTable(spark, str(tmp_path / "silver"), "silver_counts.sales")
+    bronze.load(_batch(spark, BATCH_A + ["x,C6,Toys,1,1.00,2024-01-01,North,2024-01-01 10:00:00"]), "DeltaLoad")
+    done = []
+    loading = _jobs(spark, "silver-load", lambda: done.append(load_silver(spark, _flow(spark, "DeltaLoad"), bronze, silver, UPSERT)))
+    assert _jobs(spark, "silver-count", lambda: done.append((done[0].rows, done[0].quarantined))) > 0
+    assert done[1] == (4, 1) and loading <= 6
+
+
 def test_replayed_stream_batch_is_not_loaded_twice_and_crashed_folders_stay(spark, tmp_path):
     bronze = BronzeTable(spark, str(tmp_path / "raw"), "raw_replay.sales_raw")
     first = bronze.load(_batch(spark, BATCH_A), "DeltaLoad", batch_id=0)
