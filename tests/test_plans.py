@@ -62,3 +62,11 @@ def test_change_feed_is_stored_by_version(spark, sf_small):
     feed = replay.build_change_feed(spark, sf_small)
     folders = {f.split("_commit_version=")[1].split("/")[0] for f in feed.inputFiles()}
     assert folders == {str(r[0]) for r in feed.select("_commit_version").distinct().collect()}
+
+
+def test_flows_share_the_folders_of_the_change_feed(spark, sf_small):
+    from tidemark.plans import replay
+
+    feed = replay.build_change_feed(spark, sf_small)
+    assert feed.select("raw_table").distinct().count() > 1
+    assert len(feed.inputFiles()) == feed.select("_commit_version").distinct().count()
