@@ -70,3 +70,10 @@ def test_flows_share_the_folders_of_the_change_feed(spark, sf_small):
     feed = replay.build_change_feed(spark, sf_small)
     assert feed.select("raw_table").distinct().count() > 1
     assert len(feed.inputFiles()) == feed.select("_commit_version").distinct().count()
+
+
+def test_lines_are_not_shuffled_to_find_their_version(spark, sf_small):
+    from tidemark.plans import replay
+
+    lines = replay.versioned_lines(replay.load_history(spark, sf_small, replay.upsert_records(spark, sf_small)))
+    assert "BroadcastHashJoin" in _plan(lines) and "Exchange hashpartitioning" not in _plan(lines)
