@@ -77,3 +77,11 @@ def test_lines_are_not_shuffled_to_find_their_version(spark, sf_small):
 
     lines = replay.versioned_lines(replay.load_history(spark, sf_small, replay.upsert_records(spark, sf_small)))
     assert "BroadcastHashJoin" in _plan(lines) and "Exchange hashpartitioning" not in _plan(lines)
+
+
+def test_a_withdrawn_run_sends_its_keys_to_the_rows(spark, sf_small):
+    from tidemark.plans import corrections, pipeline, replay
+
+    history = replay.load_history(spark, sf_small, replay.upsert_records(spark, sf_small))
+    joins = [line for line in _plan(corrections.silver_changes(history, pipeline.last_run_id(spark, sf_small))).splitlines() if "LeftSemi" in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)

@@ -20,7 +20,7 @@ from tidemark.plans.audit import read_audit
 from tidemark.plans.pipeline import last_run_id
 from tidemark.plans.replay import (
     COMMON, FLOW, RUN_KEY, FlowConversions, History, accepted_records, final_bronze_lines, flow_files, flow_lines, load_history,
-    load_versions, newest_per_key, silver_rows_of, store_flow_tables, tie_columns, upsert_records, valid_rows,
+    load_versions, newest_per_key, silver_rows_of, store_flow_tables, tie_columns, upsert_records, valid_rows, versioned_lines, written_first,
 )
 from tidemark.session import fresh_dir
 from tidemark.sources.tables import read_table
@@ -51,8 +51,8 @@ def silver_changes(h: History, run_id: int) -> DataFrame:
     """
     hit = hit_by(h, run_id)
     fc = FlowConversions(h.spark, hit.flows)
-    lines = flow_lines(hit).where((F.col("run_id") == run_id) & (F.col("initial_load") == DELTA_LOAD))
-    keys = valid_rows(fc.convert(lines)).select(FLOW, "__key").distinct()
+    lines = versioned_lines(hit).where((F.col("run_id") == run_id) & (F.col("initial_load") == DELTA_LOAD))
+    keys = written_first(h.spark, valid_rows(fc.convert(lines)).select(FLOW, "__key").distinct(), "withdrawn-keys")
 
     def state(history: History, name: str) -> DataFrame:
         rows = valid_rows(fc.convert(final_bronze_lines(history)))
@@ -78,9 +78,7 @@ def withdraw_bad_run(spark: SparkSession, base_dir: str, run_id: int | None = No
     run = last_run_id(spark, base_dir) if run_id is None else run_id
     h = load_history(spark, base_dir, upsert_records(spark, base_dir))
     silver = store_flow_tables(h, silver_rows_of(h), "silver")
-    path = fresh_dir(spark, "withdrawn")
-    silver_changes(h, run).write.parquet(path)
-    changes = spark.read.parquet(path)
+    changes = written_first(spark, silver_changes(h, run), "withdrawn")
 
     hit = hit_by(h, run)
     if hit.flows:
